@@ -1,4 +1,4 @@
-"""The published rollup table: range replacement without deleting files.
+"""Versioned Parquet tables: range replacement without deleting files.
 
 Parquet has no row-level DELETE, and a refresh must replace every published
 row with ``premiere_date >= cutoff`` (including premieres that vanished from
@@ -8,6 +8,10 @@ immutable Parquet partition folders plus a small versioned manifest:
     <root>/parts/<token>/premiere_part=<date>/part-*.parquet   data, never rewritten
     <root>/manifest/version=<n>/part-*.parquet                 (premiere_date, path) rows
 
+The same layout without a range column publishes whole snapshots (clean fact
+loads, quarantine, deduplicated facts): a load writes a new folder and
+commits a version listing only that folder.
+
 Version n lists the partition folders that make up the table. A refresh
 writes its fresh rollup under a new token, then commits version n+1 = the
 folders of version n with premiere before the cutoff plus the new folders.
@@ -26,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seasonflow.sources.tables import ROLLUP_NAMES, ROLLUP_SCHEMA
+from seasonflow.sources.tables import ROLLUP_SCHEMA
 
 _PART_COL = "premiere_part"
 # Rows of one premiere are spread over up to this many writer tasks, so a
@@ -37,10 +41,19 @@ _MANIFEST_SCHEMA = T.StructType(
 )
 
 
-class PublishedRollup:
-    def __init__(self, spark: SparkSession, root: str):
+class VersionedTable:
+    """A Parquet table whose versions are committed through a small manifest.
+
+    ``range_col`` (a date column) enables range replacement; without it each
+    commit replaces the whole table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, range_col: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schema = schema
+        self.names = [f.name for f in schema.fields]
+        self.range_col = range_col
 
     # ------------------------------------------------------------ manifest
 
@@ -68,20 +81,23 @@ class PublishedRollup:
         """The table as of the newest committed version (empty if none)."""
         version = self.current_version()
         if version is None:
-            return self.spark.createDataFrame([], ROLLUP_SCHEMA)
+            return self.spark.createDataFrame([], self.schema)
         paths = [r["path"] for r in self._entries(version).select("path").distinct().collect()]
         if not paths:
-            return self.spark.createDataFrame([], ROLLUP_SCHEMA)
-        return self.spark.read.schema(ROLLUP_SCHEMA).parquet(*paths).select(*ROLLUP_NAMES)
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.names)
 
     def _write_parts(self, rows: DataFrame) -> DataFrame:
         """Write rows under a new token; return the manifest entries of the new folders."""
         token = f"{uuid.uuid4().hex}"
         base = f"{self.root}/parts/{token}"
+        if self.range_col is None:
+            rows.select(*self.names).write.mode("errorifexists").parquet(base)
+            return self.spark.createDataFrame([(None, base)], _MANIFEST_SCHEMA)
         (
-            rows.select(*ROLLUP_NAMES)
-            .withColumn(_PART_COL, F.col("premiere_date"))
-            .repartition(_PART_COL, F.pmod(F.hash(*ROLLUP_NAMES), F.lit(_FILES_PER_PREMIERE)))
+            rows.select(*self.names)
+            .withColumn(_PART_COL, F.col(self.range_col))
+            .repartition(_PART_COL, F.pmod(F.hash(*self.names), F.lit(_FILES_PER_PREMIERE)))
             .write.mode("errorifexists")
             .partitionBy(_PART_COL)
             .parquet(base)
@@ -109,10 +125,17 @@ class PublishedRollup:
             return
         self._commit(0, self._write_parts(published))
 
+    def replace_all(self, rows: DataFrame) -> int:
+        """Commit ``rows`` as the whole table; return the new version."""
+        version = self.current_version()
+        version = -1 if version is None else version
+        self._commit(version + 1, self._write_parts(rows))
+        return version + 1
+
     def replace_from(self, cutoff: dt.date, fresh: DataFrame) -> int:
-        """Replace rows with premiere_date >= cutoff by ``fresh``; return the new version."""
+        """Replace rows with range_col >= cutoff by ``fresh``; return the new version."""
         version = self.current_version()
-        new_entries = self._write_parts(fresh.filter(F.col("premiere_date") >= F.lit(cutoff)))
+        new_entries = self._write_parts(fresh.filter(F.col(self.range_col) >= F.lit(cutoff)))
         if version is None:
             entries = new_entries
             version = -1
@@ -121,3 +144,10 @@ class PublishedRollup:
             entries = kept.unionByName(new_entries)
         self._commit(version + 1, entries)
         return version + 1
+
+
+class PublishedRollup(VersionedTable):
+    """The published completion rollup, range-replaced by premiere date."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, ROLLUP_SCHEMA, range_col="premiere_date")
