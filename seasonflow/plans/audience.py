@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonflow.operators import audience
+from seasonflow.operators import audience, coviewing, sketches
 from seasonflow.sources.tables import latest_scheduled_params, read_viewing_facts
 
 
@@ -62,3 +62,19 @@ def viewer_season_counts(spark, data_dir):
 
 def watch_depth_histogram(spark, data_dir):
     return _run(spark, data_dir, audience.watch_depth_histogram)
+
+
+def season_co_viewing(spark, data_dir):
+    return _run(spark, data_dir, coviewing.season_co_viewing)
+
+
+def audience_overlap_components(spark, data_dir):
+    return _run(spark, data_dir, coviewing.audience_overlap_components)
+
+
+def approx_distinct_starters(spark, data_dir):
+    return _run(spark, data_dir, sketches.approx_distinct_starters)
+
+
+def approx_watch_minutes_quantiles(spark, data_dir):
+    return _run(spark, data_dir, sketches.approx_watch_minutes_quantiles)

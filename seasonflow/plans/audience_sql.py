@@ -205,3 +205,36 @@ WITH r AS (
 SELECT season_display_title, CAST(least(floor(10.0 * episode_watch_minutes / episode_runtime_minutes), 10) AS BIGINT)
   AS bucket, CAST(COUNT(*) AS BIGINT) AS views
 FROM ranked WHERE rn = 1 GROUP BY ALL"""
+
+_ENGAGED_TITLES = f"""
+ev AS (SELECT DISTINCT season_display_title, user_id FROM viewing_facts
+       WHERE season_display_title IS NOT NULL AND {_ENG}),
+pairs AS (
+  SELECT a.season_display_title AS season_a, b.season_display_title AS season_b,
+         CAST(COUNT(*) AS BIGINT) AS shared_users
+  FROM ev a JOIN ev b ON a.user_id = b.user_id AND a.season_display_title < b.season_display_title
+  GROUP BY ALL
+),
+n AS (SELECT season_display_title, CAST(COUNT(*) AS BIGINT) AS n FROM ev GROUP BY ALL)"""
+
+SEASON_CO_VIEWING_SQL = f"""
+WITH {_ENGAGED_TITLES}
+SELECT p.season_a, p.season_b, p.shared_users, na.n AS users_a, nb.n AS users_b,
+       CAST(p.shared_users AS DOUBLE) / (na.n + nb.n - p.shared_users) AS jaccard
+FROM pairs p JOIN n na ON na.season_display_title = p.season_a JOIN n nb ON nb.season_display_title = p.season_b"""
+
+AUDIENCE_OVERLAP_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_ENGAGED_TITLES},
+e AS (
+  SELECT season_a AS src, season_b AS dst FROM pairs WHERE shared_users >= 25
+  UNION ALL SELECT season_b, season_a FROM pairs WHERE shared_users >= 25
+),
+reach(node, r) AS (
+  SELECT season_display_title, season_display_title FROM n
+  UNION
+  SELECT reach.node, e.dst FROM reach JOIN e ON reach.r = e.src
+),
+comp AS (SELECT node, MIN(r) AS component FROM reach GROUP BY node)
+SELECT node AS season_display_title, component,
+       CAST(COUNT(*) OVER (PARTITION BY component) AS BIGINT) AS component_size
+FROM comp"""

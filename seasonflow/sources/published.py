@@ -57,21 +57,33 @@ class VersionedTable:
 
     # ------------------------------------------------------------ manifest
 
-    def _manifests(self) -> DataFrame | None:
+    def _versions(self) -> tuple[list[int], list[int]]:
+        """(all version numbers with a folder, versions whose commit finished)."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/manifest")
         fs = path.getFileSystem(conf)
         if not fs.exists(path):
-            return None
-        return self.spark.read.parquet(f"{self.root}/manifest")
+            return [], []
+        every, done = [], []
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            if not name.startswith("version="):
+                continue
+            v = int(name.split("=", 1)[1])
+            every.append(v)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                done.append(v)
+        return every, done
 
     def current_version(self) -> int | None:
-        m = self._manifests()
-        if m is None:
-            return None
-        row = m.agg(F.max("version")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        """The newest version whose commit finished; a folder without its marker never counts."""
+        _, done = self._versions()
+        return max(done) if done else None
+
+    def _next_version(self) -> int:
+        every, _ = self._versions()
+        return max(every) + 1 if every else 0
 
     def _entries(self, version: int) -> DataFrame:
         path = f"{self.root}/manifest/version={version}"
@@ -102,7 +114,12 @@ class VersionedTable:
             .partitionBy(_PART_COL)
             .parquet(base)
         )
-        written = self.spark.read.parquet(base).select(F.col(_PART_COL).alias("premiere_date")).distinct()
+        written = (
+            self.spark.read.schema(T.StructType([T.StructField(_PART_COL, T.DateType())]))
+            .parquet(base)
+            .select(F.col(_PART_COL).alias("premiere_date"))
+            .distinct()
+        )
         part_dir = F.concat(
             F.lit(f"{base}/{_PART_COL}="),
             F.coalesce(F.date_format("premiere_date", "yyyy-MM-dd"), F.lit("__HIVE_DEFAULT_PARTITION__")),
@@ -120,30 +137,31 @@ class VersionedTable:
     # ------------------------------------------------------------ operations
 
     def seed(self, published: DataFrame) -> None:
-        """Create version 0 from already-published rows, if the table has no version yet."""
+        """Create the first version from already-published rows, if none is committed yet."""
         if self.current_version() is not None:
             return
-        self._commit(0, self._write_parts(published))
+        entries = self._write_parts(published)
+        self._commit(self._next_version(), entries)
 
     def replace_all(self, rows: DataFrame) -> int:
         """Commit ``rows`` as the whole table; return the new version."""
-        version = self.current_version()
-        version = -1 if version is None else version
-        self._commit(version + 1, self._write_parts(rows))
-        return version + 1
+        entries = self._write_parts(rows)
+        version = self._next_version()
+        self._commit(version, entries)
+        return version
 
     def replace_from(self, cutoff: dt.date, fresh: DataFrame) -> int:
         """Replace rows with range_col >= cutoff by ``fresh``; return the new version."""
-        version = self.current_version()
+        current = self.current_version()
         new_entries = self._write_parts(fresh.filter(F.col(self.range_col) >= F.lit(cutoff)))
-        if version is None:
+        if current is None:
             entries = new_entries
-            version = -1
         else:
-            kept = self._entries(version).filter(F.col("premiere_date") < F.lit(cutoff))
+            kept = self._entries(current).filter(F.col("premiere_date") < F.lit(cutoff))
             entries = kept.unionByName(new_entries)
-        self._commit(version + 1, entries)
-        return version + 1
+        version = self._next_version()
+        self._commit(version, entries)
+        return version
 
 
 class PublishedRollup(VersionedTable):
