@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonflow.operators import audience, coviewing, sketches
+from seasonflow.operators import audience, coviewing, models, sketches
 from seasonflow.sources.tables import latest_scheduled_params, read_viewing_facts
 
 
@@ -78,3 +78,11 @@ def approx_distinct_starters(spark, data_dir):
 
 def approx_watch_minutes_quantiles(spark, data_dir):
     return _run(spark, data_dir, sketches.approx_watch_minutes_quantiles)
+
+
+def completion_propensity(spark, data_dir):
+    return _run(spark, data_dir, models.completion_propensity)
+
+
+def starters_forecast(spark, data_dir):
+    return _run(spark, data_dir, models.starters_forecast)
