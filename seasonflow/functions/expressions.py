@@ -38,9 +38,12 @@ def is_finite(c) -> Column:
 
 
 def engaged(min_mins, minutes="episode_watch_minutes") -> Column:
-    """Boolean: watch minutes reach the engagement threshold; NULL and NaN never do."""
+    """Boolean: watch minutes reach the engagement threshold; NULL and NaN never do.
+
+    ``min_mins`` is a number or a column (one threshold per row).
+    """
     m = col(minutes)
-    return F.coalesce(m.isNotNull() & ~F.isnan(m) & (m >= F.lit(float(min_mins))), F.lit(False))
+    return F.coalesce(m.isNotNull() & ~F.isnan(m) & (m >= F.lit(min_mins).cast("double")), F.lit(False))
 
 
 def finished(
@@ -57,8 +60,8 @@ def finished(
     """
     m, r = col(minutes), col(runtime)
     usable_runtime = r.isNotNull() & ~F.isnan(r) & (r > F.lit(0.0))
-    ratio_ok = m.isNotNull() & ~F.isnan(m) & ((m / r) >= F.lit(float(finish_pct) / 100.0))
-    fallback = F.lit(int(finish_pct) == STORED_FLAG_PCT) & (col(stored_flag) == F.lit(1))
+    ratio_ok = m.isNotNull() & ~F.isnan(m) & ((m / r) >= F.lit(finish_pct).cast("double") / F.lit(100.0))
+    fallback = (F.lit(finish_pct) == F.lit(STORED_FLAG_PCT)) & (col(stored_flag) == F.lit(1))
     return F.coalesce(F.when(usable_runtime, ratio_ok).otherwise(fallback), F.lit(False))
 
 

@@ -60,7 +60,7 @@ def _primary_title_variants(facts: DataFrame, p: RunParams) -> DataFrame:
     return (
         recent_premieres(facts, p)
         .filter(F.col("platform_group") == F.lit(p.platform_filter))
-        .groupBy(*EPISODE_KEY, "episode_display_title")
+        .groupBy(*p.run_keys, *EPISODE_KEY, "episode_display_title")
         .agg(F.count_distinct("user_id").alias("users_cnt"))
     )
 
@@ -73,10 +73,10 @@ def episode_labels(facts: DataFrame, p: RunParams) -> DataFrame:
     value within the season, NULL first, so '1' and '01' share a position.
     """
     variants = _primary_title_variants(facts, p)
-    by_episode = Window.partitionBy(*EPISODE_KEY).orderBy(
+    by_episode = Window.partitionBy(*p.run_keys, *EPISODE_KEY).orderBy(
         F.col("users_cnt").desc(), F.col("episode_display_title").asc_nulls_last()
     )
-    by_season = Window.partitionBy(*SEASON_KEY).orderBy(int_text("episode_number").asc_nulls_first())
+    by_season = Window.partitionBy(*p.run_keys, *SEASON_KEY).orderBy(int_text("episode_number").asc_nulls_first())
     return (
         variants.withColumn("episode_seq", F.dense_rank().over(by_season).cast("bigint"))
         .withColumn("title_rank", F.row_number().over(by_episode))
@@ -143,8 +143,8 @@ def window_episodes(facts: DataFrame, p: RunParams) -> DataFrame:
     available = F.col("cohort_window_end_dt") >= normalized_episode_date(p)
     return (
         recent_premieres(facts, p)
-        .select(*METADATA_KEY, "episode_number", F.coalesce(available, F.lit(False)).alias("avail"))
-        .groupBy(*METADATA_KEY, "episode_number")
+        .select(*p.run_keys, *METADATA_KEY, "episode_number", F.coalesce(available, F.lit(False)).alias("avail"))
+        .groupBy(*p.run_keys, *METADATA_KEY, "episode_number")
         .agg(F.bool_or("avail").alias("available"))
     )
 
@@ -154,7 +154,7 @@ def _availability_from(episodes: DataFrame, p: RunParams) -> DataFrame:
     raw = F.count_distinct(F.when(F.col("available"), F.col("episode_number")))
     n = adjusted_length(p)
     return (
-        episodes.groupBy(*AVAILABILITY_KEY)
+        episodes.groupBy(*p.run_keys, *AVAILABILITY_KEY)
         .agg(
             raw.cast("bigint").alias("episodes_available_raw"),
             F.min(ep).alias("batch_first_episode_number"),
@@ -198,9 +198,10 @@ def episode_bounds(facts: DataFrame, p: RunParams) -> DataFrame:
 
 def _series_from(episodes: DataFrame, p: RunParams) -> DataFrame:
     variants = (
-        episodes.filter(int_text("episodes_intended_total") > F.lit(1)).select(*METADATA_KEY).distinct()
+        episodes.filter(int_text("episodes_intended_total") > F.lit(1)).select(*p.run_keys, *METADATA_KEY).distinct()
     )
     av = _availability_from(episodes, p).select(
+        *p.run_keys,
         "season_display_title",
         "series_display_title",
         "season_number",
@@ -213,27 +214,28 @@ def _series_from(episodes: DataFrame, p: RunParams) -> DataFrame:
         "batch_penultimate_episode_number",
     )
     joined = variants.join(
-        av, ["season_display_title", "series_display_title", "season_number", "days_since_premiere"], "inner"
+        av, [*p.run_keys, "season_display_title", "series_display_title", "season_number", "days_since_premiere"], "inner"
     )
     n = F.col("episodes_total_adjusted")
     return (
         joined.filter(n >= F.lit(1))
         .withColumn("completion_episode_threshold", F.explode(F.sequence(F.lit(1).cast("bigint"), n)))
-        .select(*THRESHOLD_COLUMNS)
+        .select(*p.run_keys, *THRESHOLD_COLUMNS)
         .distinct()
     )
 
 
-def _movies_from(episodes: DataFrame) -> DataFrame:
+def _movies_from(episodes: DataFrame, p: RunParams) -> DataFrame:
     intended = F.col("episodes_intended_total")
     is_movie = is_blank(intended) | (int_text(intended) == F.lit(0))
     zero = F.lit(0).cast("bigint")
     one = F.lit(1).cast("bigint")
     return (
         episodes.filter(F.coalesce(is_movie, F.lit(False)))
-        .select(*METADATA_KEY)
+        .select(*p.run_keys, *METADATA_KEY)
         .distinct()
         .select(
+            *p.run_keys,
             *METADATA_KEY,
             zero.alias("episodes_total_available"),
             zero.alias("episodes_available_raw"),
@@ -253,11 +255,12 @@ def series_thresholds(facts: DataFrame, p: RunParams) -> DataFrame:
 
 def movie_thresholds(facts: DataFrame, p: RunParams) -> DataFrame:
     """The single threshold row of each movie metadata variant and window."""
-    return _movies_from(window_episodes(facts, p))
+    return _movies_from(window_episodes(facts, p), p)
 
 
-def _label(spine: DataFrame, labels: DataFrame) -> DataFrame:
+def _label(spine: DataFrame, labels: DataFrame, p: RunParams) -> DataFrame:
     lab = labels.select(
+        *[F.col(k).alias(f"l_{k}") for k in p.run_keys],
         F.col("season_display_title").alias("l_title"),
         F.col("series_display_title").alias("l_series"),
         F.coalesce(F.col("season_number"), F.lit("0")).alias("l_season"),
@@ -271,7 +274,10 @@ def _label(spine: DataFrame, labels: DataFrame) -> DataFrame:
         & (F.coalesce(spine["season_number"], F.lit("0")) == lab["l_season"])
         & (spine["completion_episode_threshold"] == lab["l_seq"])
     )
+    for k in p.run_keys:
+        cond = cond & (spine[k] == lab[f"l_{k}"])
     return spine.join(lab, cond, "left").select(
+        *p.run_keys,
         *THRESHOLD_COLUMNS,
         F.col("l_episode_number").alias("episode_number"),
         F.col("l_episode_title").alias("episode_title"),
@@ -279,8 +285,8 @@ def _label(spine: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def spine_from(episodes: DataFrame, labels: DataFrame, p: RunParams) -> DataFrame:
-    spine = _series_from(episodes, p).unionByName(_movies_from(episodes))
-    return _label(spine, labels)
+    spine = _series_from(episodes, p).unionByName(_movies_from(episodes, p))
+    return _label(spine, labels, p)
 
 
 def threshold_spine(facts: DataFrame, p: RunParams) -> DataFrame:

@@ -136,6 +136,7 @@ def viewer_summaries(facts: DataFrame, p: RunParams) -> DataFrame:
     )
     return (
         rows.select(
+            *p.run_keys,
             "season_display_title",
             "series_display_title",
             F.coalesce(F.col("season_number"), F.lit("0")).alias("season_key"),
@@ -150,7 +151,7 @@ def viewer_summaries(facts: DataFrame, p: RunParams) -> DataFrame:
             F.when(eng, ep).alias("eng_ep"),
             F.when(fin, ep).alias("fin_ep"),
         )
-        .groupBy(*SUMMARY_KEY)
+        .groupBy(*p.run_keys, *SUMMARY_KEY)
         .agg(
             F.count_if(F.col("eng")).alias("engaged_rows"),
             F.sort_array(F.collect_list("eng_ep")).alias("engaged_eps"),

@@ -46,5 +46,51 @@ class RunParams:
     def cutoff(self) -> dt.date:
         return self.run_date - dt.timedelta(days=int(self.lookback_days))
 
+    @property
+    def run_keys(self) -> list[str]:
+        """Extra grouping keys; none for a single run."""
+        return []
+
     def replace(self, **changes) -> "RunParams":
         return dataclasses.replace(self, **changes)
+
+
+@dataclasses.dataclass(frozen=True)
+class RunColumns:
+    """Parameters carried on each row, so that many runs share one plan.
+
+    Used after ``seasonflow.operators.runs.assign_runs`` has tagged every fact
+    row with each run that covers it; ``run_id`` then joins every grouping key.
+    The title lists are shared by all runs.
+    """
+
+    binge_cap_exempt_titles: tuple[str, ...] = ()
+    air_date_titles: tuple[str, ...] = ()
+
+    @property
+    def run_keys(self) -> list[str]:
+        return ["run_id"]
+
+    @property
+    def cutoff(self):
+        from pyspark.sql import functions as F
+
+        return F.col("run_cutoff")
+
+    @property
+    def min_threshold_mins(self):
+        from pyspark.sql import functions as F
+
+        return F.col("run_min_threshold_mins")
+
+    @property
+    def finish_pct_threshold(self):
+        from pyspark.sql import functions as F
+
+        return F.col("run_finish_pct_threshold")
+
+    @property
+    def platform_filter(self):
+        from pyspark.sql import functions as F
+
+        return F.col("run_platform_filter")
