@@ -332,3 +332,39 @@ def watch_depth_histogram(facts: DataFrame, p: RunParams) -> DataFrame:
     return kept.groupBy("season_display_title", bucket.cast("bigint").alias("bucket")).agg(
         F.count(F.lit(1)).alias("views")
     )
+
+
+# ---------------------------------------------------------------- drop-off and pace
+
+
+def episode_dropoff_points(facts: DataFrame, p: RunParams) -> DataFrame:
+    """Where audiences stop: viewers by the last episode they engaged with, per season's latest window."""
+    rows = _windowed(facts).join(_latest_window(facts), WINDOW, "left_semi")
+    ep = int_text("episode_number")
+    last = (
+        rows.groupBy(*SEASON, "user_id")
+        .agg(F.max(F.when(engaged(p.min_threshold_mins), ep)).alias("last_episode"))
+        .filter(F.col("last_episode").isNotNull())
+    )
+    per_ep = last.groupBy(*SEASON, "last_episode").agg(F.count(F.lit(1)).alias("viewers"))
+    total = last.groupBy(*SEASON).agg(F.count(F.lit(1)).alias("season_viewers"))
+    return per_ep.join(total, SEASON).select(
+        *SEASON, "last_episode", "viewers", (F.col("viewers") / F.col("season_viewers")).alias("share")
+    )
+
+
+# Binge pace is read from the first cohort window.
+FIRST_WINDOW_DAYS = 7
+
+
+def binge_velocity(facts: DataFrame, p: RunParams) -> DataFrame:
+    """How fast binge drops are consumed: viewers by distinct episodes engaged in the first window."""
+    rows = _windowed(facts).filter(
+        (F.col("release_model") == F.lit("Binge")) & (F.col("days_since_premiere") == FIRST_WINDOW_DAYS)
+    )
+    per_user = (
+        rows.groupBy(*SEASON, "user_id")
+        .agg(F.count_distinct(F.when(engaged(p.min_threshold_mins), int_text("episode_number"))).alias("n"))
+        .filter(F.col("n") >= 1)
+    )
+    return per_user.groupBy(*SEASON, F.col("n").alias("episodes_engaged")).agg(F.count(F.lit(1)).alias("viewers"))

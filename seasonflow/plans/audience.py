@@ -86,3 +86,11 @@ def completion_propensity(spark, data_dir):
 
 def starters_forecast(spark, data_dir):
     return _run(spark, data_dir, models.starters_forecast)
+
+
+def episode_dropoff_points(spark, data_dir):
+    return _run(spark, data_dir, audience.episode_dropoff_points)
+
+
+def binge_velocity(spark, data_dir):
+    return _run(spark, data_dir, audience.binge_velocity)

@@ -238,3 +238,29 @@ comp AS (SELECT node, MIN(r) AS component FROM reach GROUP BY node)
 SELECT node AS season_display_title, component,
        CAST(COUNT(*) OVER (PARTITION BY component) AS BIGINT) AS component_size
 FROM comp"""
+
+EPISODE_DROPOFF_POINTS_SQL = f"""
+WITH latest AS (
+  SELECT season_display_title, series_premiere_dt, MAX(days_since_premiere) AS d FROM viewing_facts WHERE {_W} GROUP BY ALL
+), u AS (
+  SELECT v.season_display_title, v.series_premiere_dt, v.user_id,
+         MAX(CASE WHEN {_ENG.replace('episode_watch_minutes', 'v.episode_watch_minutes')}
+                  THEN {_int('v.episode_number')} END) AS last_episode
+  FROM viewing_facts v JOIN latest l ON v.season_display_title = l.season_display_title
+   AND v.series_premiere_dt = l.series_premiere_dt AND v.days_since_premiere = l.d
+  GROUP BY ALL
+), c AS (
+  SELECT season_display_title, series_premiere_dt, last_episode, CAST(COUNT(*) AS BIGINT) AS viewers
+  FROM u WHERE last_episode IS NOT NULL GROUP BY ALL
+)
+SELECT *, CAST(viewers AS DOUBLE) / SUM(viewers) OVER (PARTITION BY season_display_title, series_premiere_dt) AS share
+FROM c"""
+
+BINGE_VELOCITY_SQL = f"""
+WITH u AS (
+  SELECT season_display_title, series_premiere_dt, user_id,
+         COUNT(DISTINCT CASE WHEN {_ENG} THEN {_int('episode_number')} END) AS n
+  FROM viewing_facts WHERE {_W} AND release_model = 'Binge' AND days_since_premiere = 7 GROUP BY ALL
+)
+SELECT season_display_title, series_premiere_dt, CAST(n AS BIGINT) AS episodes_engaged, CAST(COUNT(*) AS BIGINT) AS viewers
+FROM u WHERE n >= 1 GROUP BY ALL"""
