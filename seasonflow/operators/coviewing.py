@@ -39,27 +39,51 @@ def engaged_title_viewers(facts: DataFrame, p: RunParams) -> DataFrame:
     )
 
 
+# Titles per dense block: a block's matrices stay near MAX_BLOCK_TITLES² cells.
+MAX_BLOCK_TITLES = 2_000
+
+
+def _gram_pairs(title_lists: list) -> pd.DataFrame | None:
+    """Nonzero upper-triangle entries of BᵀB for one block of viewers."""
+    lens = np.fromiter((len(t) for t in title_lists), dtype=np.int64, count=len(title_lists))
+    if lens.sum() == 0:
+        return None
+    rows = np.repeat(np.arange(len(title_lists)), lens)
+    codes, names = pd.factorize(np.concatenate([np.asarray(t, dtype=object) for t in title_lists]), sort=True)
+    if len(names) < 2:
+        return None
+    b = np.zeros((len(title_lists), len(names)), dtype=np.float32)
+    b[rows, codes] = 1.0
+    gram = (b.T @ b).astype(np.int64)
+    ia, ib = np.triu_indices(len(names), k=1)
+    counts = gram[ia, ib]
+    keep = counts > 0
+    names = np.asarray(names, dtype=object)
+    return pd.DataFrame({"season_a": names[ia[keep]], "season_b": names[ib[keep]], "shared_users": counts[keep]})
+
+
 def _block_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per batch of viewers (each with its title list): nonzero pair counts of BᵀB."""
+    """Per block of viewers (each with its title list): nonzero pair counts of BᵀB.
+
+    Viewers are taken in order until their titles would exceed
+    MAX_BLOCK_TITLES, which bounds the dense block and its Gram matrix.
+    """
     for pdf in batches:
-        if pdf.empty:
-            continue
-        lens = pdf["titles"].map(len).to_numpy()
-        rows = np.repeat(np.arange(len(pdf)), lens)
-        flat = np.concatenate(pdf["titles"].to_numpy()) if len(rows) else np.array([], dtype=object)
-        codes, names = pd.factorize(flat, sort=True)
-        if len(names) < 2:
-            continue
-        b = np.zeros((len(pdf), len(names)), dtype=np.float32)
-        b[rows, codes] = 1.0
-        gram = (b.T @ b).astype(np.int64)
-        ia, ib = np.triu_indices(len(names), k=1)
-        counts = gram[ia, ib]
-        keep = counts > 0
-        names = np.asarray(names, dtype=object)
-        yield pd.DataFrame(
-            {"season_a": names[ia[keep]], "season_b": names[ib[keep]], "shared_users": counts[keep]}
-        )
+        lists = [list(t) for t in pdf["titles"]]
+        start = 0
+        while start < len(lists):
+            seen = set(lists[start])
+            end = start + 1
+            while end < len(lists):
+                grown = seen.union(lists[end])
+                if len(grown) > MAX_BLOCK_TITLES:
+                    break
+                seen = grown
+                end += 1
+            out = _gram_pairs(lists[start:end])
+            if out is not None and len(out):
+                yield out
+            start = end
 
 
 def shared_viewer_counts(pairs_source: DataFrame) -> DataFrame:
