@@ -142,36 +142,43 @@ def read_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(REFRESH_RUNS_SCHEMA).parquet(table_path(data_dir, "refresh_runs"))
 
 
-def rule_titles(rules: DataFrame, rule: str) -> tuple[str, ...]:
-    """Distinct titles of one rule, byte for byte, sorted by code point.
+def rule_title_lists(rules: DataFrame, names: tuple[str, ...]) -> dict[str, tuple[str, ...]]:
+    """Distinct titles of each named rule, byte for byte, sorted by code point, in one job.
 
     The rule table is a small hand-kept control table; its distinct titles are
     brought to the driver to become literal lists in the plan. The size check
     refuses a table that is not a hand-kept list rather than truncating it.
     """
     rows = (
-        rules.filter(F.col("rule") == rule)
-        .filter(F.col("season_display_title").isNotNull())
-        .select("season_display_title")
+        rules.filter(F.col("rule").isin(list(names)) & F.col("season_display_title").isNotNull())
+        .select("rule", "season_display_title")
         .distinct()
-        .limit(MAX_RULE_TITLES + 1)
+        .limit(MAX_RULE_TITLES * len(names) + 1)
         .collect()
     )
-    if len(rows) > MAX_RULE_TITLES:
-        raise ValueError(f"title rule {rule!r} lists more than {MAX_RULE_TITLES} titles")
-    return tuple(sorted(r[0] for r in rows))
+    out = {n: sorted(r[1] for r in rows if r[0] == n) for n in names}
+    for n, titles in out.items():
+        if len(titles) > MAX_RULE_TITLES:
+            raise ValueError(f"title rule {n!r} lists more than {MAX_RULE_TITLES} titles")
+    return {n: tuple(t) for n, t in out.items()}
+
+
+def rule_titles(rules: DataFrame, rule: str) -> tuple[str, ...]:
+    """Distinct titles of one rule, byte for byte, sorted by code point."""
+    return rule_title_lists(rules, (rule,))[rule]
 
 
 def params_from_run(run_row, rules: DataFrame) -> RunParams:
     """Turn one refresh_runs row plus the title rules into RunParams."""
+    lists = rule_title_lists(rules, (RULE_NO_BINGE_CAP, RULE_USE_AIR_DATE))
     return RunParams(
         run_date=run_row["run_date"],
         lookback_days=int(run_row["lookback_days"]),
         min_threshold_mins=int(run_row["min_threshold_mins"]),
         finish_pct_threshold=int(run_row["finish_pct_threshold"]),
         platform_filter=run_row["platform_filter"],
-        binge_cap_exempt_titles=rule_titles(rules, RULE_NO_BINGE_CAP),
-        air_date_titles=rule_titles(rules, RULE_USE_AIR_DATE),
+        binge_cap_exempt_titles=lists[RULE_NO_BINGE_CAP],
+        air_date_titles=lists[RULE_USE_AIR_DATE],
     )
 
 
