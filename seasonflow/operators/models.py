@@ -118,6 +118,9 @@ def completion_propensity(facts: DataFrame, p: RunParams) -> DataFrame:
     ex = ex.join(ranked, SEASON)
     train = ex.filter(F.col("season_rank") <= n_train)
     test = ex.filter(F.col("season_rank") > n_train)
+    if n_train == 0:
+        # Nothing to learn from: every scored viewer gets an uninformed 0.5.
+        return test.select(*SEASON, "user_id", "label", F.lit(0.5).alias("probability"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
