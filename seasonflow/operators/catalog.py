@@ -69,20 +69,27 @@ def episode_labels(facts: DataFrame, p: RunParams) -> DataFrame:
     """Per episode: its canonical title, that title's viewer count and its position.
 
     The canonical title is the variant with most distinct users (ties: smallest
-    title, NULL last). The position is the dense rank of the integer episode
-    value within the season, NULL first, so '1' and '01' share a position.
+    title, NULL last), picked with one aggregate as the smallest
+    (-users, title is NULL, title). The position is the dense rank of the
+    integer episode value within the season, NULL first, so '1' and '01' share
+    a position.
     """
     variants = _primary_title_variants(facts, p)
-    by_episode = Window.partitionBy(*p.run_keys, *EPISODE_KEY).orderBy(
-        F.col("users_cnt").desc(), F.col("episode_display_title").asc_nulls_last()
+    pick = F.min(
+        F.struct(
+            (-F.col("users_cnt")).alias("neg_users"),
+            F.col("episode_display_title").isNull().alias("no_title"),
+            F.col("episode_display_title").alias("title"),
+        )
     )
-    by_season = Window.partitionBy(*p.run_keys, *SEASON_KEY).orderBy(int_text("episode_number").asc_nulls_first())
-    return (
-        variants.withColumn("episode_seq", F.dense_rank().over(by_season).cast("bigint"))
-        .withColumn("title_rank", F.row_number().over(by_episode))
-        .filter(F.col("title_rank") == 1)
-        .drop("title_rank")
+    best = variants.groupBy(*p.run_keys, *EPISODE_KEY).agg(pick.alias("w")).select(
+        *p.run_keys,
+        *EPISODE_KEY,
+        F.col("w.title").alias("episode_display_title"),
+        (-F.col("w.neg_users")).alias("users_cnt"),
     )
+    by_season = Window.partitionBy(*p.run_keys, *SEASON_KEY).orderBy(int_text("episode_number").asc_nulls_first())
+    return best.withColumn("episode_seq", F.dense_rank().over(by_season).cast("bigint"))
 
 
 def canonical_episode_titles(facts: DataFrame, p: RunParams) -> DataFrame:
