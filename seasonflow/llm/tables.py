@@ -1,33 +1,17 @@
-"""Reading corpus tables and keeping intermediate ones.
-
-Intermediate tables are Parquet in the cluster's shared checkpoint folder, so
-a lost executor costs a re-read and not a recomputation.
-"""
+"""Reading corpus tables and keeping intermediate ones."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonflow.session import ensure_checkpoint_dir
+from seasonflow.sources.scratch import materialise, scratch_folder
+
+__all__ = ["materialise", "read_table", "scratch_folder", "shuffle_partitions"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder name under the shared checkpoint folder."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialise(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table once and read it back, which also cuts its lineage."""
-    folder = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
