@@ -7,9 +7,11 @@ follow whatever u may follow, and after w comes what may come after v. A gadget
 is stored as its difference from the automaton before it, so the tables stay
 as small as the list of merges.
 
-A word has a single accepted path. Its prefixes are walked from left to right;
-for each the table gives the last arc of the one path that reads it. The
-labels of the word's path are its token ids; decoding emits the labels' text.
+A word has a single accepted path, and so has each of its prefixes. A table of
+transitions from character to character finds the tokens that may come next; the
+longest that the automaton allows is taken first, and taken back if the word
+cannot be finished after it. The labels of the path are the word's token ids;
+decoding emits the labels' text.
 """
 
 from __future__ import annotations
@@ -17,8 +19,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -28,11 +31,13 @@ from pyspark.sql import functions as F
 
 from seasonflow.llm.tables import read_table
 
-#: Words kept with their encoding in each Python worker; the memory starts anew when it is full.
+#: Words that a Python worker keeps with their encoding before the older ones fade.
 REMEMBERED = 150_000
 #: Rows and bytes that a worker gathers before it hands them on.
 BATCH_ROWS, BATCH_BYTES = 2_000, 8_000_000
 _SPACES = regex.compile(r"\p{White_Space}+")
+#: Keys in the table of transitions: the end of a word, and the token that a path spells.
+END, TOKEN = "\n", ""
 #: Separators that Python splits at but Unicode does not count as white space.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -44,6 +49,24 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in shown else next(rest)) for b in range(256)]
 
 
+class Recent:
+    """Remembers what a function returned for the keys of late: up to twice ``REMEMBERED`` of them."""
+
+    def __init__(self, function: Callable):
+        self.function, self.new, self.old = function, {}, {}
+
+    def __getitem__(self, key):
+        found = self.new.get(key)
+        if found is None:
+            found = self.old.get(key)
+            if found is None:
+                found = self.function(key)
+            if len(self.new) >= REMEMBERED:
+                self.old, self.new = self.new, {}
+            self.new[key] = found
+        return found
+
+
 class TokenAutomaton:
     """The automaton of a vocabulary file with word ends."""
 
@@ -55,7 +78,7 @@ class TokenAutomaton:
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.labels = {i: token for token, i in [*self.ids.items(), *self.special.items()]}
-        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
+        self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.symbols = byte_symbols()
         self.born = dict.fromkeys(self.ids.values(), 0)
@@ -63,25 +86,39 @@ class TokenAutomaton:
         self.apart: dict[tuple[int, int], int] = {}
         for step, pair in enumerate(model["merges"], 1):
             self._add_gadget(step, *(pair.split(" ") if isinstance(pair, str) else pair))
-        self.longest = max(map(len, self.ids))
-        self.arcs: dict[tuple[int, int], bool] = {}
-        self.seen: dict[str, tuple[bytes, str]] = {}
-        self.known: dict[str, list[int]] = {}
+        self.table: dict = {}
+        for token, i in self.ids.items():
+            self._add_token(token, i)
+        self.arcs = Recent(lambda pair: self._arc(*pair, len(self.parts)))
+        self.words = Recent(lambda word: self.path("".join([self.symbols[b] for b in word.encode()])))
+        self.chunks = Recent(self._chunk)
 
     def _add_gadget(self, step: int, u: str, v: str) -> None:
         pair = (self.ids[u], self.ids[v])
         merged = self.ids[u + v]
         self.born[merged], self.parts[merged], self.apart[pair] = step, pair, step
 
-    def may_follow(self, x: int, y: int) -> bool:
-        """Whether the automaton has an arc y after x. The gadgets are looked up from the last one back."""
-        if (x, y) not in self.arcs:
-            if len(self.arcs) > 4 * REMEMBERED:
-                self.arcs.clear()
-            self.arcs[x, y] = self._arc(x, y, len(self.parts))
-        return self.arcs[x, y]
+    def _add_token(self, token: str, i: int) -> None:
+        """Enter a token's characters into the table of transitions. The end of a word reads as one more character."""
+        at = self.table
+        text = token.removesuffix(self.end)
+        for char in text + (END if text != token else ""):
+            at = at.setdefault(char, {})
+        at[TOKEN] = i
+
+    def _next_tokens(self, word: str, start: int) -> list[tuple[int, int]]:
+        """The tokens that begin at a place, from the shortest to the longest, each after its end."""
+        at, found = self.table, []
+        for stop in range(start, len(word)):
+            at = at.get(word[stop])
+            if at is None:
+                break
+            if TOKEN in at:
+                found.append((stop + 1, at[TOKEN]))
+        return found
 
     def _arc(self, x: int, y: int, step: int) -> bool:
+        """Whether y may follow x after the given number of gadgets, looked up from the last one back."""
         while self.apart.get((x, y), step + 1) > step:
             born_x, born_y = self.born[x], self.born[y]
             if not born_x and not born_y:
@@ -99,50 +136,41 @@ class TokenAutomaton:
 
     def path(self, word: str) -> list[int]:
         """The token ids of a word in byte symbols."""
-        size = len(word)
-        last: list[tuple[int, int]] = [(-1, -1)] * (size + 1)
-        for stop in range(1, size + 1):
-            end = self.end if stop == size else ""
-            for start in range(max(0, stop - self.longest), stop):
-                token = self.ids.get(word[start:stop] + end)
-                if token is not None and (not start or self.may_follow(last[start][0], token)):
-                    last[stop] = (token, start)
+        word += END
+        ids: list[int] = []
+        choices = [self._next_tokens(word, 0)]
+        while choices[-1] or len(choices) > 1:
+            if not choices[-1]:
+                choices.pop()
+                ids.pop()
+                continue
+            stop, token = choices[-1].pop()
+            if not ids or self.arcs[ids[-1], token]:
+                ids.append(token)
+                if stop == len(word):
                     break
-        ids = []
-        while size:
-            token, size = last[size]
-            ids.append(token)
-        return ids[::-1]
+                choices.append(self._next_tokens(word, stop))
+        return ids
 
     def _chunk(self, chunk: str) -> tuple[bytes, str]:
         """The packed ids and the decoded text of a stretch without white space."""
         ids: list[int] = []
         # Sigma is lowered by itself, not by its place in the word.
-        lowered = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        for word in self.words.findall(lowered):
-            found = self.known.get(word)
-            if found is None:
-                if len(self.known) >= REMEMBERED:
-                    self.known.clear()
-                found = self.path("".join([self.symbols[b] for b in word.encode()]))
-                self.known[word] = found
-            ids += found
-        return b"".join([i.to_bytes(4, "little") for i in ids]), " ".join([self.labels[i] for i in ids])
+        lowered = chunk.lower() if chunk.isascii() else unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
+        for word in self.split.findall(lowered):
+            ids += self.words[word]
+        return struct.pack(f"<{len(ids)}I", *ids), " ".join([self.labels[i] for i in ids])
 
     def encode(self, text: str) -> tuple[bytes, str]:
         """A text's token ids, packed as little-endian unsigned 32-bit integers, and its decoded text."""
-        ids, texts = [], []
+        ids, texts, chunks = [], [], self.chunks
         for k, part in enumerate(self.specials.split(text)):
             if k % 2:
                 ids.append(self.special[part].to_bytes(4, "little"))
                 texts.append(part)
                 continue
             for chunk in _SPACES.split(part) if _SEPARATORS.search(part) else part.split():
-                found = self.seen.get(chunk)
-                if found is None:
-                    if len(self.seen) >= REMEMBERED:
-                        self.seen.clear()
-                    self.seen[chunk] = found = self._chunk(chunk)
+                found = chunks.new.get(chunk) or chunks[chunk]
                 if found[0]:
                     ids.append(found[0])
                     texts.append(found[1])
