@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seasonflow.params import STORED_FLAG_PCT
 
 # An integer written in plain decimal, optionally signed.
-_INT_PATTERN = r"^[+-]?[0-9]+$"
+_INT_PATTERN = r"^[+-]?[0-9]+\z"
 # Text that is empty or white space only.
 _BLANK_PATTERN = r"^\s*$"
 
@@ -26,6 +26,11 @@ def int_text(c) -> Column:
     return F.when(t.rlike(_INT_PATTERN), t.try_cast("bigint"))
 
 
+def plus(a, b) -> Column:
+    """a + b as 64-bit integers; NULL instead of an error when the sum does not fit."""
+    return F.try_add(a, b)
+
+
 def is_blank(c) -> Column:
     """True when the text is empty or white space only (NULL stays NULL)."""
     return col(c).rlike(_BLANK_PATTERN)

@@ -203,6 +203,10 @@ def episode_bounds(facts: DataFrame, p: RunParams) -> DataFrame:
 # ---------------------------------------------------------------- thresholds
 
 
+# A planned total beyond this is a typing error and yields no thresholds.
+LONGEST_SEASON = 100_000
+
+
 def _series_from(episodes: DataFrame, p: RunParams) -> DataFrame:
     variants = (
         episodes.filter(int_text("episodes_intended_total") > F.lit(1)).select(*p.run_keys, *METADATA_KEY).distinct()
@@ -225,7 +229,7 @@ def _series_from(episodes: DataFrame, p: RunParams) -> DataFrame:
     )
     n = F.col("episodes_total_adjusted")
     return (
-        joined.filter(n >= F.lit(1))
+        joined.filter(n.between(1, LONGEST_SEASON))
         .withColumn("completion_episode_threshold", F.explode(F.sequence(F.lit(1).cast("bigint"), n)))
         .select(*p.run_keys, *THRESHOLD_COLUMNS)
         .distinct()

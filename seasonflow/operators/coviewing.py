@@ -1,33 +1,20 @@
 """Audience overlap between seasons: co-viewing counts and overlap clusters.
 
-Shared viewers of every title pair are the entries of the Gram matrix BᵀB of
-the viewer x title incidence matrix B. Rather than listing every title pair
-of every viewer as rows, each task multiplies its own block of B (a batch of
-viewers, dense over the titles present in the batch) with numpy and emits the
-block's nonzero upper-triangle counts; Spark sums those partial counts. What
-is shuffled is bounded by titles², never by viewers x titles².
+Titles are numbered once, so the self-join on the viewer moves two small numbers
+per row. Every pair of titles is counted where it arises; only the partial
+counts of pairs are shuffled, never the pairs of each viewer. A viewer of very
+many titles streams through the join without being gathered.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from seasonflow.functions.expressions import engaged
+from seasonflow.operators.components import connected_components
 from seasonflow.params import RunParams
-
-_PAIR_SCHEMA = T.StructType(
-    [
-        T.StructField("season_a", T.StringType(), False),
-        T.StructField("season_b", T.StringType(), False),
-        T.StructField("shared_users", T.LongType(), False),
-    ]
-)
+from seasonflow.sources.scratch import materialise
 
 
 def engaged_title_viewers(facts: DataFrame, p: RunParams) -> DataFrame:
@@ -39,62 +26,22 @@ def engaged_title_viewers(facts: DataFrame, p: RunParams) -> DataFrame:
     )
 
 
-# Titles per dense block: a block's matrices stay near MAX_BLOCK_TITLES² cells.
-MAX_BLOCK_TITLES = 2_000
-
-
-def _gram_pairs(title_lists: list) -> pd.DataFrame | None:
-    """Nonzero upper-triangle entries of BᵀB for one block of viewers."""
-    lens = np.fromiter((len(t) for t in title_lists), dtype=np.int64, count=len(title_lists))
-    if lens.sum() == 0:
-        return None
-    rows = np.repeat(np.arange(len(title_lists)), lens)
-    codes, names = pd.factorize(np.concatenate([np.asarray(t, dtype=object) for t in title_lists]), sort=True)
-    if len(names) < 2:
-        return None
-    b = np.zeros((len(title_lists), len(names)), dtype=np.float32)
-    b[rows, codes] = 1.0
-    gram = (b.T @ b).astype(np.int64)
-    ia, ib = np.triu_indices(len(names), k=1)
-    counts = gram[ia, ib]
-    keep = counts > 0
-    names = np.asarray(names, dtype=object)
-    return pd.DataFrame({"season_a": names[ia[keep]], "season_b": names[ib[keep]], "shared_users": counts[keep]})
-
-
-def _block_gram(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per block of viewers (each with its title list): nonzero pair counts of BᵀB.
-
-    Viewers are taken in order until their titles would exceed
-    MAX_BLOCK_TITLES, which bounds the dense block and its Gram matrix.
-    """
-    for pdf in batches:
-        lists = [list(t) for t in pdf["titles"]]
-        start = 0
-        while start < len(lists):
-            seen = set(lists[start])
-            end = start + 1
-            while end < len(lists):
-                grown = seen.union(lists[end])
-                if len(grown) > MAX_BLOCK_TITLES:
-                    break
-                seen = grown
-                end += 1
-            out = _gram_pairs(lists[start:end])
-            if out is not None and len(out):
-                yield out
-            start = end
-
-
 def shared_viewer_counts(pairs_source: DataFrame) -> DataFrame:
-    """(season_a < season_b, shared_users > 0) from distinct (title, viewer) rows.
-
-    Grouping by viewer gathers each viewer's titles (bounded by the catalog,
-    not by the data), so the block products run where the viewers live.
-    """
-    per_viewer = pairs_source.groupBy("user_id").agg(F.collect_list("season_display_title").alias("titles"))
-    partial = per_viewer.select("titles").mapInPandas(_block_gram, _PAIR_SCHEMA)
-    return partial.groupBy("season_a", "season_b").agg(F.sum("shared_users").cast("bigint").alias("shared_users"))
+    """(season_a < season_b, shared_users > 0) from distinct (title, viewer) rows."""
+    title = F.col("season_display_title")
+    # Numbers need not be dense: a title's number is only compared and looked up again.
+    titles = pairs_source.select(title).distinct().withColumn("code", F.monotonically_increasing_id())
+    titles = materialise(titles, "title-codes")
+    coded = pairs_source.join(titles, "season_display_title").select("user_id", "code")
+    coded = materialise(coded, "coded-viewers")
+    a, b = coded.withColumnRenamed("code", "a"), coded.withColumnRenamed("code", "b")
+    counts = a.join(b, "user_id").filter("a < b").groupBy("a", "b").agg(F.count("*").alias("shared_users"))
+    named = counts.join(titles.select(F.col("code").alias("a"), title.alias("title_a")), "a").join(
+        titles.select(F.col("code").alias("b"), title.alias("title_b")), "b"
+    )
+    return named.select(
+        F.least("title_a", "title_b").alias("season_a"), F.greatest("title_a", "title_b").alias("season_b"), "shared_users"
+    )
 
 
 def season_co_viewing(facts: DataFrame, p: RunParams) -> DataFrame:
@@ -119,47 +66,16 @@ def season_co_viewing(facts: DataFrame, p: RunParams) -> DataFrame:
 MIN_SHARED_VIEWERS = 25
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Smallest-label propagation: (node, component) where component is the smallest node reachable.
-
-    Each round takes, for every node, the smallest label among itself and its
-    neighbours; it stops when no label changes. Labels are checkpointed every
-    round when a checkpoint folder is set, which keeps the lineage short.
-    """
-    spark = nodes.sparkSession
-    und = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    )
-    labels = nodes.select(F.col("node"), F.col("node").alias("component"))
-    for _ in range(max_rounds):
-        offers = und.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("component").alias("offer")
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        new = labels.join(best, "node", "left").select(
-            "node", F.least("component", F.coalesce("offer", "component")).alias("component")
-        )
-        if spark.sparkContext.getCheckpointDir():
-            new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("component", "old"), "node").filter(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def audience_overlap_components(facts: DataFrame, p: RunParams) -> DataFrame:
     """Clusters of seasons linked by at least MIN_SHARED_VIEWERS shared engaged viewers."""
     ev = engaged_title_viewers(facts, p)
-    nodes = ev.select(F.col("season_display_title").alias("node")).distinct()
+    alone = ev.select(F.col("season_display_title").alias("a"), F.col("season_display_title").alias("b")).distinct()
     edges = (
         shared_viewer_counts(ev)
         .filter(F.col("shared_users") >= MIN_SHARED_VIEWERS)
         .select(F.col("season_a").alias("a"), F.col("season_b").alias("b"))
     )
-    labels = connected_components(nodes, edges)
+    labels = connected_components(edges.unionByName(alone))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select(
         F.col("node").alias("season_display_title"), "component", "component_size"

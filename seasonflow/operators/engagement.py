@@ -23,6 +23,10 @@ def recent_premieres(facts: DataFrame, p: RunParams) -> DataFrame:
     return facts.filter(F.col("series_premiere_dt") >= F.lit(p.cutoff))
 
 
+# An offset beyond this many days belongs to no real episode; the date is then unknown.
+MAX_OFFSET_DAYS = 1_000_000
+
+
 def normalized_episode_date(p: RunParams):
     """The date an episode counts as available, by five ordered rules.
 
@@ -37,14 +41,16 @@ def normalized_episode_date(p: RunParams):
     air = F.col("episode_air_dt")
     avail = F.col("episode_available_dt")
     title = F.col("season_display_title")
-    offset_days = (int_text("episode_number") - int_text("episodes_initial_drop")) * F.lit(7)
-    rule4 = F.date_add(premiere, offset_days.try_cast("int"))
+    later_episodes = F.try_subtract(int_text("episode_number"), int_text("episodes_initial_drop"))
+    offset_days = F.try_multiply(later_episodes, F.lit(7))
+    plausible = offset_days.between(-MAX_OFFSET_DAYS, MAX_OFFSET_DAYS)
+    rule4 = F.date_add(premiere, F.when(plausible, offset_days).cast("int"))
     in_air_list = title.isin(list(p.air_date_titles)) if p.air_date_titles else F.lit(False)
     return (
         F.when(in_air_list, air)
         .when(F.col("release_model") != F.lit("Weekly"), premiere)
         .when((avail.isNull() | (avail < premiere)) & air.isNotNull(), air)
-        .when(air.isNull() | ((air < premiere) & avail.isNull()), rule4)
+        .when(air.isNull(), rule4)
         .otherwise(avail)
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from seasonflow.functions.expressions import engaged, finished, int_text, is_finite
 from seasonflow.operators.audience import window_starters
 from seasonflow.params import RunParams
+from seasonflow.sources.scratch import materialise
 
 SEASON = ["season_display_title", "series_premiere_dt"]
 # Propensity: the window whose viewing forms the features, the fewest windows a
@@ -25,22 +26,9 @@ FEATURE_WINDOW_DAYS = 7
 MIN_SEASON_WINDOWS = 8
 TRAIN_SHARE = 0.8
 
-FEATURES = [
-    "eng_episodes",
-    "eng_rows",
-    "fin_episodes",
-    "max_episode",
-    "minutes",
-    "segments",
-    "watch_ratio",
-    "share_of_intended",
-    "share_finished",
-    "share_of_supply",
-    "intended",
-    "latest_days",
-    "is_binge",
-    "is_weekly",
-]
+# Few features and a strong penalty: there are few seasons to learn from.
+FEATURES = ["watch_ratio", "share_of_supply", "share_finished", "planned", "log_minutes"]
+PENALTY = 0.1
 
 
 def _season_facts(facts: DataFrame) -> DataFrame:
@@ -51,35 +39,42 @@ def _season_facts(facts: DataFrame) -> DataFrame:
     )
 
 
-def propensity_examples(facts: DataFrame, p: RunParams) -> DataFrame:
-    """One example per (season, viewer engaged in the first window): features and label."""
-    rows = _season_facts(facts)
-    seasons = (
-        rows.groupBy(*SEASON)
+def qualifying_seasons(facts: DataFrame) -> DataFrame:
+    """Seasons of several episodes with enough windows to show an outcome."""
+    return (
+        _season_facts(facts)
+        .groupBy(*SEASON)
         .agg(
             F.max(int_text("episodes_intended_total")).alias("intended"),
             F.count_distinct("days_since_premiere").alias("windows"),
             F.max("days_since_premiere").alias("latest_days"),
-            F.max(F.when(F.col("release_model") == "Binge", 1.0).otherwise(0.0)).alias("is_binge"),
-            F.max(F.when(F.lower(F.col("release_model")) == "weekly", 1.0).otherwise(0.0)).alias("is_weekly"),
         )
         .filter((F.col("intended") > 1) & (F.col("windows") >= MIN_SEASON_WINDOWS))
     )
+
+
+def propensity_examples(facts: DataFrame, seasons: DataFrame, p: RunParams) -> DataFrame:
+    """One example per (season, viewer engaged in the first window): features and label.
+
+    The features come from rows of the first window alone; only the label looks
+    at the latest one.
+    """
+    rows = _season_facts(facts)
     eng = engaged(p.min_threshold_mins)
     ep = int_text("episode_number")
     m = F.col("episode_watch_minutes")
     first = rows.filter(F.col("days_since_premiere") == FEATURE_WINDOW_DAYS)
     r = F.col("episode_runtime_minutes")
     ratio = F.when(is_finite(m) & is_finite(r) & (r > 0), F.least(F.greatest(m / r, F.lit(0.0)), F.lit(1.5)))
-    supply = first.filter(eng).groupBy(*SEASON).agg(F.count_distinct(ep).alias("supply"))
+    supply = first.groupBy(*SEASON).agg(
+        F.count_distinct(F.when(eng, ep)).alias("supply"), F.max(int_text("episodes_intended_total")).alias("planned")
+    )
     feats = first.groupBy(*SEASON, "user_id").agg(
         F.avg(ratio).alias("watch_ratio"),
         F.count_distinct(F.when(eng, ep)).alias("eng_episodes"),
         F.count_if(eng).alias("eng_rows"),
         F.count_distinct(F.when(finished(p.finish_pct_threshold), ep)).alias("fin_episodes"),
-        F.max(F.when(eng, ep)).alias("max_episode"),
         F.sum(F.when(is_finite(m), F.least(F.greatest(m, F.lit(0.0)), F.lit(1440.0)))).alias("minutes"),
-        F.count_distinct("platform_group", "plan_tier").alias("segments"),
     ).filter(F.col("eng_rows") > 0)
     latest = rows.join(
         seasons.select(*SEASON, F.col("latest_days").alias("days_since_premiere")),
@@ -92,14 +87,11 @@ def propensity_examples(facts: DataFrame, p: RunParams) -> DataFrame:
         *SEASON,
         "user_id",
         (F.coalesce("final_eps", F.lit(0)) >= F.col("intended")).cast("bigint").alias("label"),
-        *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES[:7]],
-        (F.col("eng_episodes") / F.col("intended")).alias("share_of_intended"),
-        (F.col("fin_episodes") / F.greatest(F.col("eng_episodes"), F.lit(1))).alias("share_finished"),
+        F.coalesce("watch_ratio", F.lit(0.0)).alias("watch_ratio"),
         (F.col("eng_episodes") / F.greatest(F.col("supply"), F.lit(1))).alias("share_of_supply"),
-        F.col("intended").cast("double").alias("intended"),
-        F.col("latest_days").cast("double").alias("latest_days"),
-        "is_binge",
-        "is_weekly",
+        (F.col("fin_episodes") / F.greatest(F.col("eng_episodes"), F.lit(1))).alias("share_finished"),
+        F.coalesce("planned", F.lit(0)).cast("double").alias("planned"),
+        F.log1p(F.coalesce("minutes", F.lit(0.0))).alias("log_minutes"),
     )
 
 
@@ -109,21 +101,18 @@ def completion_propensity(facts: DataFrame, p: RunParams) -> DataFrame:
     Seasons in title order: the first TRAIN_SHARE (rounded down) train a
     logistic regression, the rest are scored.
     """
-    ex = propensity_examples(facts, p)
-    seasons = ex.select(*SEASON).distinct()
-    order = Window.orderBy(*SEASON)
-    ranked = seasons.withColumn("season_rank", F.row_number().over(order))
-    n_seasons = seasons.count()
-    n_train = int(math.floor(TRAIN_SHARE * n_seasons))
-    ex = ex.join(ranked, SEASON)
+    seasons = materialise(qualifying_seasons(facts), "qualifying-seasons")
+    ranked = seasons.select(*SEASON, F.row_number().over(Window.orderBy(*SEASON)).alias("season_rank"))
+    n_train = math.floor(TRAIN_SHARE * seasons.count())
+    ex = materialise(propensity_examples(facts, seasons, p).join(ranked, SEASON), "propensity-examples")
     train = ex.filter(F.col("season_rank") <= n_train)
     test = ex.filter(F.col("season_rank") > n_train)
-    if n_train == 0:
+    if train.isEmpty():
         # Nothing to learn from: every scored viewer gets an uninformed 0.5.
         return test.select(*SEASON, "user_id", "label", F.lit(0.5).alias("probability"))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw_features")
     scaler = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=PENALTY)
     train_v = assembler.transform(train)
     scaler_model = scaler.fit(train_v)
     model = lr.fit(scaler_model.transform(train_v))
@@ -157,7 +146,7 @@ def starters_forecast(facts: DataFrame, p: RunParams) -> DataFrame:
         s.join(final, SEASON)
         .groupBy("days_since_premiere")
         .agg(
-            (F.sum("final_starters") / F.sum("starters")).alias("development_factor"),
+            F.try_divide(F.sum("final_starters"), F.sum("starters")).alias("development_factor"),
             F.count(F.lit(1)).alias("seasons_used"),
         )
     )

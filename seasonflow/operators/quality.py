@@ -164,7 +164,7 @@ def episode_title_variants(facts: DataFrame) -> DataFrame:
 
 
 # The plain decimal form of a non-negative integer.
-_CANONICAL_INT = r"^(0|[1-9][0-9]*)$"
+_CANONICAL_INT = r"^(0|[1-9][0-9]*)\z"
 
 
 def unparseable_episode_numbers(facts: DataFrame) -> DataFrame:
@@ -253,7 +253,8 @@ def episode_number_gaps(facts: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("distinct_texts"),
         )
         .filter(
-            (F.col("last_episode") - F.col("first_episode") + 1 > F.col("distinct_values"))
+            # A span too wide for 64 bits has gaps for certain.
+            F.coalesce(F.try_subtract("last_episode", "first_episode") >= F.col("distinct_values"), F.lit(True))
             | (F.col("distinct_texts") > F.col("distinct_values"))
         )
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from seasonflow.plans.completion_sql import _int
+from seasonflow.plans.sql_parts import integer
 
 _ENG = "COALESCE(episode_watch_minutes >= 2 AND NOT isnan(episode_watch_minutes), false)"
 _FIN = (
@@ -97,8 +97,8 @@ WITH run AS (
   ORDER BY run_date DESC, requested_at DESC, run_id DESC LIMIT 1
 ), exempt AS (SELECT DISTINCT season_display_title AS t FROM title_rules WHERE rule = 'no_binge_cap'),
 r AS (
-  SELECT v.*, {_int('v.episodes_intended_total')} AS i, {_int('v.episodes_initial_drop')} AS d,
-         {_int('v.episode_number')} AS ep_i
+  SELECT v.*, {integer('v.episodes_intended_total')} AS i, {integer('v.episodes_initial_drop')} AS d,
+         {integer('v.episode_number')} AS ep_i
   FROM viewing_facts v, run
   WHERE v.series_premiere_dt >= run.cutoff AND v.season_display_title IS NOT NULL
     AND v.series_display_title IS NOT NULL AND v.season_number IS NOT NULL AND v.days_since_premiere IS NOT NULL
@@ -134,7 +134,7 @@ DISTINCT_EPISODE_SURVIVORSHIP_SQL = _survival_sql(f"COUNT(DISTINCT CASE WHEN {_E
 
 FINISHERS_BY_WINDOW_SQL = f"""
 WITH r AS (
-  SELECT *, {_int('episodes_intended_total')} AS i, {_int('episode_number')} AS ep_i
+  SELECT *, {integer('episodes_intended_total')} AS i, {integer('episode_number')} AS ep_i
   FROM viewing_facts WHERE {_W}
 ), r2 AS (SELECT * FROM r WHERE i > 1),
 si AS (SELECT season_display_title, series_premiere_dt, MAX(i) AS i FROM r2 GROUP BY ALL),
@@ -154,7 +154,7 @@ GROUP BY ALL"""
 
 VIEWER_SEASON_PROGRESS_SQL = f"""
 WITH r AS (
-  SELECT *, {_int('episodes_intended_total')} AS i, {_int('episode_number')} AS ep_i FROM viewing_facts WHERE {_W}
+  SELECT *, {integer('episodes_intended_total')} AS i, {integer('episode_number')} AS ep_i FROM viewing_facts WHERE {_W}
 ), si AS (SELECT season_display_title, series_premiere_dt, MAX(i) AS i, MAX(days_since_premiere) AS d FROM r GROUP BY ALL)
 SELECT r.season_display_title, r.series_premiere_dt, r.user_id,
   CAST(COUNT(DISTINCT CASE WHEN {_ENG.replace('episode_watch_minutes', 'r.episode_watch_minutes')} THEN r.ep_i END) AS BIGINT)
@@ -168,7 +168,7 @@ GROUP BY r.season_display_title, r.series_premiere_dt, r.user_id"""
 
 NEXT_SEASON_RETENTION_SQL = f"""
 WITH r AS (
-  SELECT *, {_int('season_number')} AS s FROM viewing_facts WHERE series_display_title IS NOT NULL
+  SELECT *, {integer('season_number')} AS s FROM viewing_facts WHERE series_display_title IS NOT NULL
 ), r2 AS (SELECT * FROM r WHERE s IS NOT NULL),
 present AS (SELECT DISTINCT series_display_title, s FROM r2),
 e AS (SELECT DISTINCT series_display_title, s, user_id FROM r2 WHERE {_ENG}),
@@ -245,7 +245,7 @@ WITH latest AS (
 ), u AS (
   SELECT v.season_display_title, v.series_premiere_dt, v.user_id,
          MAX(CASE WHEN {_ENG.replace('episode_watch_minutes', 'v.episode_watch_minutes')}
-                  THEN {_int('v.episode_number')} END) AS last_episode
+                  THEN {integer('v.episode_number')} END) AS last_episode
   FROM viewing_facts v JOIN latest l ON v.season_display_title = l.season_display_title
    AND v.series_premiere_dt = l.series_premiere_dt AND v.days_since_premiere = l.d
   GROUP BY ALL
@@ -259,7 +259,7 @@ FROM c"""
 BINGE_VELOCITY_SQL = f"""
 WITH u AS (
   SELECT season_display_title, series_premiere_dt, user_id,
-         COUNT(DISTINCT CASE WHEN {_ENG} THEN {_int('episode_number')} END) AS n
+         COUNT(DISTINCT CASE WHEN {_ENG} THEN {integer('episode_number')} END) AS n
   FROM viewing_facts WHERE {_W} AND release_model = 'Binge' AND days_since_premiere = 7 GROUP BY ALL
 )
 SELECT season_display_title, series_premiere_dt, CAST(n AS BIGINT) AS episodes_engaged, CAST(COUNT(*) AS BIGINT) AS viewers

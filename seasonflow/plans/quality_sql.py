@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from seasonflow.plans.completion_sql import _FACT_COLS, _int, completion_base_sql
+from seasonflow.plans.sql_parts import FACT_COLUMNS, integer
 
 _MISSING = """CASE WHEN season_display_title IS NULL THEN 'missing_season_display_title'
   WHEN series_display_title IS NULL THEN 'missing_series_display_title'
@@ -10,17 +10,17 @@ _MISSING = """CASE WHEN season_display_title IS NULL THEN 'missing_season_displa
   WHEN days_since_premiere IS NULL THEN 'missing_days_since_premiere'
   WHEN user_id IS NULL THEN 'missing_user_id' END"""
 
-LOAD_VIEWING_FACTS_SQL = f"SELECT {_FACT_COLS} FROM viewing_facts WHERE ({_MISSING}) IS NULL"
+LOAD_VIEWING_FACTS_SQL = f"SELECT {FACT_COLUMNS} FROM viewing_facts WHERE ({_MISSING}) IS NULL"
 
 QUARANTINE_VIEWING_FACTS_SQL = f"""
-SELECT * FROM (SELECT {_FACT_COLS}, {_MISSING} AS reason FROM viewing_facts) WHERE reason IS NOT NULL"""
+SELECT * FROM (SELECT {FACT_COLUMNS}, {_MISSING} AS reason FROM viewing_facts) WHERE reason IS NOT NULL"""
 
 DEDUP_FACT_DELIVERIES_SQL = f"""
-SELECT {_FACT_COLS.replace(', loaded_at', '')}, MIN(loaded_at) AS loaded_at, CAST(COUNT(*) AS BIGINT) AS deliveries
+SELECT {FACT_COLUMNS.replace(', loaded_at', '')}, MIN(loaded_at) AS loaded_at, CAST(COUNT(*) AS BIGINT) AS deliveries
 FROM viewing_facts GROUP BY ALL"""
 
 DUPLICATE_FACT_ROWS_SQL = f"""
-SELECT {_FACT_COLS}, CAST(COUNT(*) AS BIGINT) AS copies FROM viewing_facts GROUP BY ALL HAVING COUNT(*) >= 2"""
+SELECT {FACT_COLUMNS}, CAST(COUNT(*) AS BIGINT) AS copies FROM viewing_facts GROUP BY ALL HAVING COUNT(*) >= 2"""
 
 _RULES = [
     ("missing_key", "season_display_title IS NULL OR series_display_title IS NULL OR series_premiere_dt IS NULL "
@@ -28,8 +28,8 @@ _RULES = [
     ("missing_user", "user_id IS NULL"),
     ("bad_minutes", "episode_watch_minutes IS NULL OR isnan(episode_watch_minutes) OR episode_watch_minutes < 0"),
     ("no_runtime", "episode_runtime_minutes IS NULL OR episode_runtime_minutes <= 0"),
-    ("bad_episode_number", f"episode_number IS NOT NULL AND {_int('episode_number')} IS NULL"),
-    ("bad_intended_total", f"episodes_intended_total IS NULL OR ({_int('episodes_intended_total')} IS NULL "
+    ("bad_episode_number", f"episode_number IS NOT NULL AND {integer('episode_number')} IS NULL"),
+    ("bad_intended_total", f"episodes_intended_total IS NULL OR ({integer('episodes_intended_total')} IS NULL "
                            "AND NOT regexp_full_match(episodes_intended_total, '\\s*'))"),
     ("week_mismatch", "days_since_premiere <> 7 * cohort_week"),
     ("window_end_mismatch",
@@ -70,18 +70,13 @@ UNPARSEABLE_EPISODE_NUMBERS_SQL = f"""
 WITH r AS (
   SELECT season_display_title, episode_number,
     CASE WHEN episode_number IS NULL THEN 'missing'
-         WHEN {_int('episode_number')} IS NULL THEN 'not_integer'
+         WHEN {integer('episode_number')} IS NULL THEN 'not_integer'
          WHEN NOT regexp_full_match(episode_number, '0|[1-9][0-9]*') THEN 'non_canonical' END AS issue
   FROM viewing_facts
 )
 SELECT season_display_title, episode_number, issue, CAST(COUNT(*) AS BIGINT) AS row_count
 FROM r WHERE issue IS NOT NULL GROUP BY ALL"""
 
-PHANTOM_EPISODE_VIEWS_SQL = completion_base_sql() + """
-SELECT season_display_title, days_since_premiere, CAST(COUNT(*) AS BIGINT) AS phantom_rows,
-  CAST(COUNT(DISTINCT user_id) AS BIGINT) AS phantom_viewers
-FROM nd WHERE eng AND norm_dt > cohort_window_end_dt GROUP BY ALL"""
-
 LATE_ARRIVING_FACTS_SQL = """
 WITH r AS (SELECT *, CAST(loaded_at AS DATE) - cohort_window_end_dt AS days_late FROM viewing_facts)
 SELECT season_display_title, days_since_premiere, CAST(COUNT_IF(days_late > 1) AS BIGINT) AS late_rows,
@@ -104,7 +99,7 @@ SELECT season_display_title, issue, CAST(COUNT(*) AS BIGINT) AS row_count FROM r
 EPISODE_NUMBER_GAPS_SQL = f"""
 WITH t AS (
   SELECT DISTINCT season_display_title, series_display_title, season_number, episode_number,
-    {_int('episode_number')} AS v
+    {integer('episode_number')} AS v
   FROM viewing_facts WHERE season_display_title IS NOT NULL
 ), g AS (
   SELECT season_display_title, series_display_title, season_number, MIN(v) AS first_episode, MAX(v) AS last_episode,

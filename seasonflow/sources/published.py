@@ -6,7 +6,8 @@ the facts) while keeping older rows. The table is therefore a set of
 immutable Parquet partition folders plus a small versioned manifest:
 
     <root>/parts/<token>/premiere_part=<date>/part-*.parquet   data, never rewritten
-    <root>/manifest/version=<n>/part-*.parquet                 (premiere_date, path) rows
+    <root>/manifests/<token>/part-*.parquet                    (premiere_date, path) rows
+    <root>/versions/<n>                                        names the manifest of version n
 
 The same layout without a range column publishes whole snapshots (clean fact
 loads, quarantine, deduplicated facts): a load writes a new folder and
@@ -15,21 +16,24 @@ commits a version listing only that folder.
 Version n lists the partition folders that make up the table. A refresh
 writes its fresh rollup under a new token, then commits version n+1 = the
 folders of version n with premiere before the cutoff plus the new folders.
-Until that single small manifest write succeeds, readers keep seeing version
-n, so a refresh stopped at any point is simply rerun; a rerun with the same
-run date yields the same rows. Nothing is ever deleted; folders no longer
-listed by the newest version can be removed by an operator later.
+Until the small version file is written, readers keep seeing version n, so a
+refresh stopped at any point is simply rerun. If another refresh took number
+n+1 meanwhile, the manifest is made again from that version, so concurrent
+refreshes lose nothing. Nothing is ever deleted; folders no longer listed by
+the newest version can be removed by an operator later.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from seasonflow.sources.files import finished_markers, read_marker, write_marker
 from seasonflow.sources.tables import ROLLUP_SCHEMA
 
 _PART_COL = "premiere_part"
@@ -57,37 +61,13 @@ class VersionedTable:
 
     # ------------------------------------------------------------ manifest
 
-    def _versions(self) -> tuple[list[int], list[int]]:
-        """(all version numbers with a folder, versions whose commit finished)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.root}/manifest")
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return [], []
-        every, done = [], []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if not name.startswith("version="):
-                continue
-            v = int(name.split("=", 1)[1])
-            every.append(v)
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                done.append(v)
-        return every, done
-
     def current_version(self) -> int | None:
-        """The newest version whose commit finished; a folder without its marker never counts."""
-        _, done = self._versions()
-        return max(done) if done else None
-
-    def _next_version(self) -> int:
-        every, _ = self._versions()
-        return max(every) + 1 if every else 0
+        """The newest version whose commit finished."""
+        return max(finished_markers(self.spark, f"{self.root}/versions"), default=None)
 
     def _entries(self, version: int) -> DataFrame:
-        path = f"{self.root}/manifest/version={version}"
-        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(path)
+        manifest = read_marker(self.spark, f"{self.root}/versions/{version}")
+        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest)
 
     def read(self) -> DataFrame:
         """The table as of the newest committed version (empty if none)."""
@@ -126,42 +106,39 @@ class VersionedTable:
         )
         return written.select("premiere_date", part_dir.alias("path"))
 
-    def _commit(self, version: int, entries: DataFrame) -> None:
-        (
-            entries.select("premiere_date", "path")
-            .coalesce(1)
-            .write.mode("errorifexists")
-            .parquet(f"{self.root}/manifest/version={version}")
-        )
+    def _commit(self, change: Callable[[int | None], DataFrame]) -> int:
+        """Commit the entries that ``change`` makes of the current version, anew if another writer comes first."""
+        while True:
+            current = self.current_version()
+            manifest = f"{self.root}/manifests/{uuid.uuid4().hex}"
+            change(current).select("premiere_date", "path").coalesce(1).write.parquet(manifest)
+            version = 0 if current is None else current + 1
+            if write_marker(self.spark, f"{self.root}/versions/{version}", manifest):
+                return version
 
     # ------------------------------------------------------------ operations
 
     def seed(self, published: DataFrame) -> None:
         """Create the first version from already-published rows, if none is committed yet."""
-        if self.current_version() is not None:
-            return
-        entries = self._write_parts(published)
-        self._commit(self._next_version(), entries)
+        if self.current_version() is None:
+            entries = self._write_parts(published)
+            self._commit(lambda current: entries if current is None else self._entries(current))
 
     def replace_all(self, rows: DataFrame) -> int:
         """Commit ``rows`` as the whole table; return the new version."""
         entries = self._write_parts(rows)
-        version = self._next_version()
-        self._commit(version, entries)
-        return version
+        return self._commit(lambda current: entries)
 
     def replace_from(self, cutoff: dt.date, fresh: DataFrame) -> int:
-        """Replace rows with range_col >= cutoff by ``fresh``; return the new version."""
-        current = self.current_version()
-        new_entries = self._write_parts(fresh.filter(F.col(self.range_col) >= F.lit(cutoff)))
-        if current is None:
-            entries = new_entries
-        else:
-            kept = self._entries(current).filter(F.col("premiere_date") < F.lit(cutoff))
-            entries = kept.unionByName(new_entries)
-        version = self._next_version()
-        self._commit(version, entries)
-        return version
+        """Replace rows with range_col >= cutoff by ``fresh``; return the new version.
+
+        Rows without a date in range_col stay.
+        """
+        entries = self._write_parts(fresh.filter(F.col(self.range_col) >= F.lit(cutoff)))
+        earlier = F.col("premiere_date").isNull() | (F.col("premiere_date") < F.lit(cutoff))
+        return self._commit(
+            lambda current: entries if current is None else self._entries(current).filter(earlier).unionByName(entries)
+        )
 
 
 class PublishedRollup(VersionedTable):

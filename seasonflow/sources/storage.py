@@ -1,21 +1,22 @@
-"""Where jobs keep the tables they publish: the session's shared checkpoint folder.
+"""Where jobs keep the tables they publish.
 
-On a cluster ``spark.checkpoint.dir`` names a shared, reliable folder; the
-published tables of a source data folder live under it, keyed by a hash of
-that folder's path so that different sources never mix.
+A caller may name the folder of a published table. Otherwise it lies in the
+folder that ``spark.checkpoint.dir`` names, keyed by the full address of the
+source data, so the next session finds it from any working folder.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
+from seasonflow.sources.files import qualified
+
 
 def storage_root(spark: SparkSession, data_dir: str, table: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder to publish tables")
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(qualified(spark, data_dir).encode()).hexdigest()[:12]
     return f"{base.rstrip('/')}/seasonflow/{tag}/{table}"

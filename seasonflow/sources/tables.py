@@ -194,5 +194,5 @@ def latest_scheduled_params(spark: SparkSession, data_dir: str) -> RunParams:
         .first()
     )
     if row is None:
-        return RunParams(run_date=dt.date.today())
+        raise ValueError(f"{table_path(data_dir, 'refresh_runs')} holds no scheduled run to take parameters from")
     return params_from_run(row, read_title_rules(spark, data_dir))

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from seasonflow.functions.expressions import engaged
 from seasonflow.operators.quality import missing_reason
 from seasonflow.params import RunParams
+from seasonflow.sources.files import finished_markers, read_marker, write_marker
 from seasonflow.sources.tables import FACT_NAMES, FACT_SCHEMA
 
 _WINDOW = ["season_display_title", "series_premiere_dt", "days_since_premiere"]
@@ -37,10 +38,10 @@ def read_fact_stream(spark: SparkSession, landing_dir: str, files_per_trigger: i
 class BatchLog:
     """An append-only table written from ``foreachBatch``, exactly once per batch id.
 
-    Each batch writes its rows to a fresh folder and then commits a one-row
-    marker naming that folder. A replayed batch whose marker exists is skipped;
-    a batch stopped before its marker is written again into a new folder, and
-    its unmarked folder is never read.
+    Each batch writes its rows to a fresh folder and then a marker that names
+    the folder. A replayed batch whose marker is finished is skipped. One that
+    was stopped earlier, even while writing the marker, is written again into a
+    new folder; the old one is never read.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
@@ -49,30 +50,20 @@ class BatchLog:
         self.schema = schema
         self.names = [f.name for f in schema.fields]
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
     def committed(self, batch_id: int) -> bool:
-        return self._exists(f"{self.root}/commits/batch={batch_id}/_SUCCESS")
+        return read_marker(self.spark, f"{self.root}/commits/{batch_id}") is not None
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         if self.committed(batch_id):
             return
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
-        rows.select(*self.names).write.mode("errorifexists").parquet(folder)
-        marker = self.spark.createDataFrame([(folder,)], "path string")
-        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/commits/batch={batch_id}")
+        rows.select(*self.names).write.parquet(folder)
+        write_marker(self.spark, f"{self.root}/commits/{batch_id}", folder)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All committed rows, or those of batches before ``before``."""
-        if not self._exists(f"{self.root}/commits"):
-            return self.spark.createDataFrame([], self.schema)
-        commits = self.spark.read.parquet(f"{self.root}/commits")
-        if before is not None:
-            commits = commits.filter(F.col("batch") < before)
-        paths = [r["path"] for r in commits.select("path").collect()]
+        folders = finished_markers(self.spark, f"{self.root}/commits")
+        paths = [folder for batch, folder in folders.items() if before is None or batch < before]
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.names)
@@ -115,13 +106,8 @@ def read_file_sink(spark: SparkSession, path: str, schema: T.StructType) -> Data
 _CONTENT = [c for c in FACT_NAMES if c != "loaded_at"]
 
 
-def _null_safe_anti(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, "left_anti")
+# A delivery and two hashes of its content, by which later copies are recognised.
+DELIVERY_SCHEMA = T.StructType([*FACT_SCHEMA.fields, T.StructField("hash_a", T.LongType()), T.StructField("hash_b", T.LongType())])
 
 
 def start_fact_dedup(
@@ -131,23 +117,33 @@ def start_fact_dedup(
 
     Rows equal in every column but loaded_at are copies (NULL = NULL, NaN =
     NaN). Each micro-batch keeps its earliest copy per group and drops groups
-    already emitted by earlier batches, which the sink itself remembers.
+    already emitted by earlier batches. Those are recognised by 128 bits of
+    hash, so a batch reads two narrow columns of the sink and not its rows.
     """
     spark = stream.sparkSession
-    log = BatchLog(spark, sink_root, FACT_SCHEMA)
+    log = BatchLog(spark, sink_root, DELIVERY_SCHEMA)
+    hashes = [F.xxhash64(F.lit(side), *_CONTENT) for side in "ab"]
+    # A null leaves a hash as it is, so which columns are null is hashed as well.
+    nulls = F.concat(*[F.col(c).isNull().cast("string") for c in _CONTENT])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
         firsts = batch.groupBy(*_CONTENT).agg(F.min("loaded_at").alias("loaded_at"))
-        fresh = _null_safe_anti(firsts, log.read(before=batch_id), _CONTENT)
-        log.write(batch_id, fresh)
+        named = firsts.withColumns({"hash_a": F.xxhash64(hashes[0], nulls), "hash_b": F.xxhash64(hashes[1], nulls)})
+        emitted = log.read(before=batch_id).select("hash_a", "hash_b")
+        log.write(batch_id, named.join(emitted, ["hash_a", "hash_b"], "left_anti"))
 
     w = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
+def deduplicated_facts(spark: SparkSession, sink_root: str) -> DataFrame:
+    """The distinct deliveries passed on so far."""
+    return BatchLog(spark, sink_root, DELIVERY_SCHEMA).read().select(*FACT_NAMES)
+
+
 # ------------------------------------------------------------------ window starters
 
 

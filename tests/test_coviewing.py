@@ -1,36 +1,17 @@
-"""Block Gram products equal a brute-force pair count, whatever the block size."""
+"""Shared viewers equal a brute-force pair count."""
 
 import itertools
 import random
 from collections import Counter
 
-import pandas as pd
+from seasonflow.operators.coviewing import shared_viewer_counts
 
-from seasonflow.operators import coviewing
 
-
-def _brute(lists):
-    c = Counter()
-    for titles in lists:
-        for a, b in itertools.combinations(sorted(set(titles)), 2):
-            c[(a, b)] += 1
-    return c
-
-
-def _blocks(lists, cap, monkeypatch):
-    monkeypatch.setattr(coviewing, "MAX_BLOCK_TITLES", cap)
-    batches = [pd.DataFrame({"titles": lists[i:i + 7]}) for i in range(0, len(lists), 7)]
-    out = Counter()
-    for df in coviewing._block_gram(iter(batches)):
-        for a, b, n in df.itertuples(index=False):
-            out[(a, b)] += int(n)
-    return out
-
-
-def test_block_products_match_pairs(monkeypatch):
+def test_counts_match_pairs(spark):
     rng = random.Random(5)
     titles = [f"T{i}" for i in range(12)] + ["é S1", "a "]
-    lists = [rng.sample(titles, rng.randint(0, 6)) for _ in range(60)]
-    expected = _brute(lists)
-    for cap in (1, 3, 5, 2000):
-        assert _blocks(lists, cap, monkeypatch) == expected
+    seen = {user: rng.sample(titles, rng.randint(0, 6)) for user in range(60)} | {99: titles}
+    expected = Counter(pair for watched in seen.values() for pair in itertools.combinations(sorted(watched), 2))
+    rows = [(title, user) for user, watched in seen.items() for title in watched]
+    got = shared_viewer_counts(spark.createDataFrame(rows, "season_display_title string, user_id long"))
+    assert {(r.season_a, r.season_b): r.shared_users for r in got.collect()} == expected

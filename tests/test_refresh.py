@@ -9,6 +9,7 @@ from seasonflow.operators.funnel import completion_rollup
 from seasonflow.params import RunParams
 from seasonflow.plans.publishing import refresh_published
 from seasonflow.sources.published import PublishedRollup
+from seasonflow.sources.storage import storage_root
 
 P = RunParams(run_date=dt.date(2024, 2, 1))
 
@@ -38,15 +39,41 @@ def test_empty_result_clears_the_range(spark):
     assert out.count() == 0
 
 
-def test_unfinished_version_is_ignored(spark):
+def test_unfinished_version_is_ignored_and_made_again(spark):
     root = tempfile.mkdtemp(prefix="refresh-partial-")
-    facts = frame(spark, weekly_g1())
+    rows = completion_rollup(frame(spark, weekly_g1()), P)
     table = PublishedRollup(spark, root)
-    table.replace_all(completion_rollup(facts, P))
-    # A commit stopped before its marker: the folder exists but must not count.
-    spark.createDataFrame([(None, "nowhere")], "premiere_date date, path string").write.parquet(
-        f"{root}/manifest/version=7/_temporary"
-    )
+    table.replace_all(rows)
+    # A commit stopped while it was writing the version file.
+    with open(f"{root}/versions/1", "w") as cut_off:
+        cut_off.write(f"{root}/manif")
     assert table.current_version() == 0
-    assert table.replace_all(completion_rollup(facts, P)) == 8
-    assert table.read().count() == completion_rollup(facts, P).count()
+    assert table.replace_all(rows) == 1
+    assert _rows(table.read()) == _rows(rows)
+
+
+def test_concurrent_refreshes_lose_nothing(spark):
+    root = tempfile.mkdtemp(prefix="refresh-race-")
+    rows = completion_rollup(frame(spark, weekly_g1()), P)
+    older = rows.withColumn("premiere_date", rows["premiere_date"] - 400)
+    one, other = PublishedRollup(spark, root), PublishedRollup(spark, root)
+    one.replace_all(rows)
+    entries, earlier = (t._write_parts(r) for t, r in ((one, rows), (other, older)))
+    made = []
+
+    def change(current):
+        if not made:  # the other refresh commits while this one makes its manifest
+            other._commit(lambda version: other._entries(version).unionByName(earlier))
+        made.append(current)
+        return one._entries(current).unionByName(entries)
+
+    assert one._commit(change) == 2
+    assert made == [0, 1]
+    assert other.read().count() == 3 * rows.count()
+
+
+def test_the_same_folder_by_another_name(spark, monkeypatch, tmp_path):
+    (tmp_path / "data").mkdir()
+    monkeypatch.chdir(tmp_path)
+    roots = {storage_root(spark, name, "rollup") for name in (f"{tmp_path}/data", f"file://{tmp_path}/data/")}
+    assert len(roots) == 1
