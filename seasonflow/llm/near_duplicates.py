@@ -9,7 +9,8 @@ that of its shingles plus a fixed number of darts. Two documents agree in a
 coordinate with the probability of their weighted Jaccard similarity.
 
 Bands of coordinates lead similar documents into common buckets. There each
-document meets a few leaders of the bucket. One byte per coordinate tells which
+document meets a few leaders of the bucket: first the one that shares buckets
+with the most others, as the original of a group of edited copies does. One byte per coordinate tells which
 pairs cannot be similar; the others are compared exactly, on the full texts.
 Documents that are not yet in one class meet new leaders in further rounds until
 a round finds no link, so no bucket is ever expanded into all its pairs.
@@ -35,8 +36,10 @@ SHINGLE = 5
 BANDS, ROWS = 30, 5
 #: Darts thrown at a document for each coordinate. Where one stays empty, twice as many are thrown.
 DARTS = 7.0
-#: Leaders that every bucket draws in a round.
-LEADERS = 3
+#: Leaders that every bucket has in a round.
+LEADERS = 2
+#: Up to so many ids are sent to all tasks to pick texts; beyond that the texts are joined by shuffling.
+BROADCAST_IDS = 500_000
 #: Words hashed at a time, which bounds a worker's memory.
 BATCH_WORDS = 400_000
 
@@ -162,20 +165,24 @@ def _similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, threshold: f
     least = threshold - 5 * (threshold * (1 - threshold) / (BANDS * ROWS)) ** 0.5
     likely = _beside(pairs, signed, "sketch").filter(_sketch_similarity("of_a", "of_b") >= least).select("a", "b")
     likely = materialise(likely, "likely-pairs")
-    wanted = likely.select(F.col("a").alias("doc_id")).unionByName(likely.select(F.col("b").alias("doc_id"))).distinct()
-    compared = _beside(likely, materialise(texts.join(wanted, "doc_id", "left_semi"), "compared-texts"), "text")
-    similar = compared.filter(_text_similarity("of_a", "of_b") >= threshold).select("a", "b").distinct()
-    return materialise(similar, "similar-pairs")
+    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    few = wanted.count() <= BROADCAST_IDS
+    picked = materialise(texts.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi"), "compared-texts")
+    similar = _beside(likely, picked, "text").filter(_text_similarity("of_a", "of_b") >= threshold)
+    return materialise(similar.select("a", "b").distinct(), "similar-pairs")
 
 
 def _new_pairs(members: DataFrame, classes: DataFrame, draw: int) -> DataFrame:
-    """Documents of shared buckets beside the leaders that the buckets draw from other classes."""
+    """The documents of shared buckets beside the buckets' leaders, where their classes differ."""
     placed = members.join(classes, "doc_id")
-    drawn = [
-        F.min(F.struct(F.xxhash64(F.lit(draw * LEADERS + i), "bucket", "doc_id"), "doc_id", "class_id"))
-        for i in range(LEADERS)
+    who = [F.col("doc_id"), F.col("class_id")]
+    first = [
+        F.min(F.struct(F.xxhash64(F.lit(draw * LEADERS + i), "bucket", "doc_id"), *who)) for i in range(draw == 0, LEADERS)
     ]
-    leaders = placed.groupBy("bucket").agg(F.array_distinct(F.array(*drawn)).alias("leaders"))
+    if draw == 0:
+        first.append(F.min(F.struct(-F.col("met"), *who)))
+    chosen = [F.struct(leader.doc_id.alias("doc_id"), leader.class_id.alias("class_id")) for leader in first]
+    leaders = placed.groupBy("bucket").agg(F.array(*chosen).alias("leaders"))
     met = placed.join(leaders, "bucket").select("doc_id", "class_id", F.explode("leaders").alias("leader"))
     return (
         met.filter("class_id <> leader.class_id")
@@ -184,6 +191,21 @@ def _new_pairs(members: DataFrame, classes: DataFrame, draw: int) -> DataFrame:
     )
 
 
+def _merged(classes: DataFrame, found: DataFrame) -> DataFrame:
+    """The classes after joining those that the found pairs (a, b) link."""
+    links = found
+    for side in "ab":
+        links = links.join(classes.select(F.col("doc_id").alias(side), F.col("class_id").alias(f"class_{side}")), side)
+    joined = connected_components(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
+    joined = joined.withColumnRenamed("node", "class_id")
+    return materialise(
+        classes.join(joined, "class_id", "left").select(
+            "doc_id", F.coalesce("component", "class_id").alias("class_id"), "met"
+        ),
+        "duplicate-classes",
+    )
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id and class_id, one row per distinct ``doc_id``: the smallest id among its direct and indirect duplicates.
 
@@ -195,22 +217,26 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     signed = texts.mapInArrow(_banded, "doc_id long, copy binary, bands array<bigint>, sketch binary")
     signed = materialise(signed, "signatures")
     firsts = signed.groupBy("copy").agg(F.min("doc_id").alias("first"))
-    copies = signed.select("doc_id", "copy").join(firsts, "copy").filter("doc_id > first")
-    links = materialise(copies.select(F.col("doc_id").alias("a"), F.col("first").alias("b")), "exact-copies")
+    copies = signed.select("doc_id", "copy").join(firsts, "copy").select("doc_id", "first")
+    copies = materialise(copies, "exact-copies")
 
-    single = signed.join(links.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
+    single = signed.join(copies.filter("doc_id > first"), "doc_id", "left_anti")
     members = single.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    members = materialise(members.join(shared.filter("low < high").select("bucket"), "bucket"), "shared-buckets")
-    ids = docs.select(F.col("doc_id").cast("long")).distinct()
+    shared = members.groupBy("bucket").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("met"))
+    members = materialise(members.join(shared.filter("low < high").select("bucket", "met"), "bucket"), "shared-buckets")
+    # A document whose id has several texts links the copies of them all.
+    repeated = copies.groupBy("doc_id").agg(F.min("first").alias("a"), F.max("first").alias("b")).filter("a < b")
+    classes = copies.select(F.col("first").alias("doc_id"), F.col("first").alias("class_id")).distinct()
+    classes = classes.join(members.groupBy("doc_id").agg(F.sum("met").alias("met")), "doc_id", "left")
+    members = members.select("doc_id", "bucket")
+    classes = _merged(classes, repeated.select("a", "b")) if not repeated.isEmpty() else materialise(classes, "classes")
     draw = 0
-    while True:
-        grouped = connected_components(links).withColumnRenamed("node", "doc_id")
-        classes = ids.join(grouped, "doc_id", "left").select("doc_id", F.coalesce("component", "doc_id").alias("class_id"))
-        found = _similar(_new_pairs(members, classes, draw), signed, texts, threshold)
-        if found.isEmpty():
-            return classes
-        links, draw = links.unionByName(found), draw + 1
+    while not (found := _similar(_new_pairs(members, classes, draw), signed, texts, threshold)).isEmpty():
+        classes, draw = _merged(classes, found), draw + 1
+    placed = copies.join(classes.select(F.col("doc_id").alias("first"), "class_id"), "first")
+    placed = placed.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+    ids = docs.select(F.col("doc_id").cast("long")).distinct()
+    return ids.join(placed, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
