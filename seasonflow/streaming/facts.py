@@ -176,6 +176,9 @@ def start_window_starters(
         log = BatchLog(spark, f"{sink_root}/{name}", df.schema)
 
         def handle(batch: DataFrame, batch_id: int, log=log) -> None:
+            if log.committed(batch_id):
+                # The counts are there, but the stream's own state must still move on.
+                batch.write.format("noop").mode("overwrite").save()
             log.write(batch_id, batch.withColumn("batch", F.lit(batch_id).cast("bigint")))
 
         log.schema = T.StructType(df.schema.fields + [T.StructField("batch", T.LongType())])
