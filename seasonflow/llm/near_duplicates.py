@@ -36,7 +36,7 @@ SHINGLE = 5
 BANDS, ROWS = 30, 5
 #: Darts thrown at a document for each coordinate. Where one stays empty, twice as many are thrown.
 DARTS = 7.0
-#: Leaders that every bucket has in a round.
+#: Leaders that every bucket draws in the rounds after the first.
 LEADERS = 2
 #: Up to so many ids are sent to all tasks to pick texts; beyond that the texts are joined by shuffling.
 BROADCAST_IDS = 500_000
@@ -176,11 +176,10 @@ def _new_pairs(members: DataFrame, classes: DataFrame, draw: int) -> DataFrame:
     """The documents of shared buckets beside the buckets' leaders, where their classes differ."""
     placed = members.join(classes, "doc_id")
     who = [F.col("doc_id"), F.col("class_id")]
-    first = [
-        F.min(F.struct(F.xxhash64(F.lit(draw * LEADERS + i), "bucket", "doc_id"), *who)) for i in range(draw == 0, LEADERS)
-    ]
     if draw == 0:
-        first.append(F.min(F.struct(-F.col("met"), *who)))
+        first = [F.min(F.struct(-F.col("met"), *who))]
+    else:
+        first = [F.min(F.struct(F.xxhash64(F.lit(draw * LEADERS + i), "bucket", "doc_id"), *who)) for i in range(LEADERS)]
     chosen = [F.struct(leader.doc_id.alias("doc_id"), leader.class_id.alias("class_id")) for leader in first]
     leaders = placed.groupBy("bucket").agg(F.array(*chosen).alias("leaders"))
     met = placed.join(leaders, "bucket").select("doc_id", "class_id", F.explode("leaders").alias("leader"))
