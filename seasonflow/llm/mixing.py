@@ -137,8 +137,7 @@ def plan_mixture(
 
     ``size`` counts words, 0 for a null or empty text; ``taken`` is the size
     times the number of draws, which is at most ``max_repeats``. A source's
-    taken words end just below its target, short by less than the smallest
-    document that was left out of its last block. The plan depends on ids,
+    taken words end just below its target. The plan depends on ids,
     sources, sizes and the seed alone, so a rerun gives the same mixture.
     Documents without a source form one source; rows that share an id are
     drawn together. An empty table gives no rows.

@@ -98,7 +98,7 @@ def filter_urls(
     labels: DataFrame,
     rules: tuple[tuple[str, str, str], ...] = LISTED,
     min_support: float = 0.01,
-    min_confidence: float = 0.8,
+    min_confidence: float = 0.95,
 ) -> DataFrame:
     """page_id, host, path, the listed ``rule`` that fits (else null) and the ``verdict`` on every page.
 
