@@ -9,20 +9,21 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def _path(spark: SparkSession, name: str):
+def file_system(spark: SparkSession, name: str):
+    """A path and the file system that holds it."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
     return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def qualified(spark: SparkSession, name: str) -> str:
     """A folder's full address, the same from every working folder."""
-    path, fs = _path(spark, name)
+    path, fs = file_system(spark, name)
     return fs.makeQualified(path).toString().rstrip("/")
 
 
 def read_marker(spark: SparkSession, name: str) -> str | None:
     """The text of a finished marker, or None."""
-    path, fs = _path(spark, name)
+    path, fs = file_system(spark, name)
     if not fs.exists(path):
         return None
     stream = fs.open(path)
@@ -33,7 +34,7 @@ def read_marker(spark: SparkSession, name: str) -> str | None:
 
 def write_marker(spark: SparkSession, name: str, text: str) -> bool:
     """Write a marker unless a finished one exists; False if one does."""
-    path, fs = _path(spark, name)
+    path, fs = file_system(spark, name)
     if read_marker(spark, name) is not None:
         return False
     if fs.exists(path):  # cut off by a stop
@@ -52,7 +53,7 @@ def write_marker(spark: SparkSession, name: str, text: str) -> bool:
 
 def finished_markers(spark: SparkSession, folder: str) -> dict[int, str]:
     """The texts of a folder's finished markers by their number."""
-    path, fs = _path(spark, folder)
+    path, fs = file_system(spark, folder)
     if not fs.exists(path):
         return {}
     names = [status.getPath().getName() for status in fs.listStatus(path)]

@@ -60,7 +60,7 @@ def test_stops_at_any_point(spark, landing, tmp_path, monkeypatch, start):
         raise KeyError("stopped for the test")
 
     def cut_off(spark, name, text):
-        path, fs = files._path(spark, name)
+        path, fs = files.file_system(spark, name)
         stream = fs.create(path, True)
         stream.write(bytearray(text[:9].encode()))
         stream.close()
