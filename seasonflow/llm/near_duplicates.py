@@ -13,7 +13,13 @@ document meets a few leaders of the bucket: first the one that shares buckets
 with the most others, as the original of a group of edited copies does. One byte per coordinate tells which
 pairs cannot be similar; the others are compared exactly, on the full texts.
 Documents that are not yet in one class meet new leaders in further rounds until
-a round finds no link, so no bucket is ever expanded into all its pairs.
+a round finds no link.
+
+Leaders join large groups cheaply, but can miss a pair among many documents that
+are almost similar enough, such as pages of one template. So the buckets that
+still hold several classes are then searched completely: blocks of their members
+meet inside tasks, first by their bytes, and what these connect again by the full
+texts. A task returns only as many links as it takes to connect its documents.
 """
 
 from __future__ import annotations
@@ -42,6 +48,10 @@ LEADERS = 2
 BROADCAST_IDS = 500_000
 #: Words hashed at a time, which bounds a worker's memory.
 BATCH_WORDS = 400_000
+#: A block of documents that meet others in one task has about so many of them, or so many bytes of text.
+BLOCK_DOCS, BLOCK_BYTES = 1000, 4_000_000
+#: Cells of the tables that a task compares documents in.
+CELLS = 4_000_000
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -152,6 +162,57 @@ def _text_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([similarity(shingles(a), shingles(b)) for a, b in zip(left, right, strict=True)], dtype="float64")
 
 
+def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each bag on the left has in common with each on the right, repeated ones counted."""
+    bags = left + right
+    row = np.repeat(np.arange(len(bags)), [len(bag) for bag in bags])
+    units = np.concatenate(bags)
+    order = np.lexsort((row, units))
+    units, row = units[order], row[order]
+    places = np.arange(len(units))
+    fresh = np.concatenate([[True], (units[1:] != units[:-1]) | (row[1:] != row[:-1])])
+    nth = places - np.maximum.accumulate(np.where(fresh, places, 0))
+    order = np.lexsort((nth, units))
+    units, row, nth = units[order], row[order], nth[order]
+    column = np.cumsum(np.concatenate([[False], (units[1:] != units[:-1]) | (nth[1:] != nth[:-1])]))
+    several = np.bincount(column)[column] > 1
+    row, column = row[several], np.unique(column[several], return_inverse=True)[1]
+    common = np.zeros((len(left), len(right)))
+    width = max(1, CELLS // len(bags))
+    for start in range(0, column[-1] + 1 if len(column) else 0, width):
+        low, high = np.searchsorted(column, (start, start + width))
+        has = np.zeros((len(bags), min(width, column[-1] + 1 - start)), np.float32)
+        has[row[low:high], column[low:high] - start] = 1
+        common += has[: len(left)] @ has[len(left) :].T
+    return common
+
+
+def _agreeing(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """In how many coordinates each sketch on the left agrees with each on the right."""
+    rows = max(1, CELLS // right.size)
+    strips = [left[i : i + rows].T[:, :, None] == right.T[:, None, :] for i in range(0, len(left), rows)]
+    return np.concatenate([strip.sum(axis=0, dtype=np.uint8) for strip in strips])
+
+
+def spanning_links(similar: np.ndarray) -> list[tuple[int, int]]:
+    """Marked (row, column) pairs that connect all that the marked pairs connect, fewer than rows and columns."""
+    rows, columns = similar.any(axis=1), similar.any(axis=0)
+    links = []
+    for start in np.flatnonzero(rows):
+        reached = [start] if rows[start] else []  # else an earlier start has reached it
+        rows[start] = False
+        while reached:
+            i = reached.pop()
+            for j in np.flatnonzero(similar[i] & columns):
+                columns[j] = False
+                links.append((i, j))
+                for other in np.flatnonzero(similar[:, j] & rows):
+                    rows[other] = False
+                    links.append((other, j))
+                    reached.append(other)
+    return links
+
+
 def _beside(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     """The pairs (a, b) with a column of both documents as ``of_a`` and ``of_b``."""
     for side in "ab":
@@ -159,11 +220,14 @@ def _beside(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def _least(threshold: float) -> float:
+    """The threshold less five standard deviations of what the sketches of such a pair agree in."""
+    return threshold - 5 * (threshold * (1 - threshold) / (BANDS * ROWS)) ** 0.5
+
+
 def _similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) of documents whose texts are similar enough."""
-    # Five standard deviations of what the sketches of such a pair agree in.
-    least = threshold - 5 * (threshold * (1 - threshold) / (BANDS * ROWS)) ** 0.5
-    likely = _beside(pairs, signed, "sketch").filter(_sketch_similarity("of_a", "of_b") >= least).select("a", "b")
+    likely = _beside(pairs, signed, "sketch").filter(_sketch_similarity("of_a", "of_b") >= _least(threshold)).select("a", "b")
     likely = materialise(likely, "likely-pairs")
     wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     few = wanted.count() <= BROADCAST_IDS
@@ -205,6 +269,83 @@ def _merged(classes: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
+def _block_links(threshold: float):
+    """Finds links (a, b) between the classes of two blocks, by the texts where they are given, else by the sketches."""
+
+    def between(left: pa.StructArray, right: pa.StructArray) -> list[tuple[int, int]]:
+        sides = (left, right)
+        ids, classes = ([side.field(name).to_numpy() for side in sides] for name in ("doc_id", "class_id"))
+        a, b = (np.frombuffer(b"".join(side.field("sketch").to_pylist()), np.uint8).reshape(len(side), -1) for side in sides)
+        similar = (_agreeing(a, b) >= _least(threshold) * BANDS * ROWS) & (classes[0][:, None] != classes[1])
+        if similar.any() and not left.field("text").null_count:
+            rows, columns = np.flatnonzero(similar.any(axis=1)), np.flatnonzero(similar.any(axis=0))
+            bags = [
+                [shingles(text) for text in side.field("text").take(pa.array(picked)).to_pylist()]
+                for side, picked in zip(sides, (rows, columns), strict=True)
+            ]
+            common = common_shingles(*bags)
+            every = np.add.outer(*([len(bag) for bag in side] for side in bags)) - common
+            similar[np.ix_(rows, columns)] &= common / np.maximum(1, every) >= threshold
+        return [(ids[0][i], ids[1][j]) for i, j in spanning_links(similar)]
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [x for a, b in zip(batch["left"], batch["right"], strict=True) for x in between(a.values, b.values)]
+            ends = np.array(found, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
+
+    return links
+
+
+def _linked_in_buckets(members: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that connect all similar members (bucket, doc_id, class_id, load) of a bucket whose classes differ.
+
+    ``documents`` has the sketches and texts. A block's load is about 1. A class
+    that fills blocks has its own, which do not meet each other.
+    """
+    shares = members.groupBy("bucket", "class_id").agg(F.sum("load").alias("share"))
+    mixed = F.sum(F.when(F.col("share") < 1, F.col("share")))
+    several = shares.groupBy("bucket").agg(F.count("*").alias("classes"), mixed.alias("mixed")).filter("classes > 1")
+    full = F.col("share") >= 1
+    dealt = shares.join(several, "bucket").select(
+        "bucket",
+        "class_id",
+        F.when(full, F.col("class_id").cast("string")).otherwise("").alias("owner"),
+        F.ceil(F.when(full, F.col("share")).otherwise(F.col("mixed"))).alias("parts"),
+    )
+    blocks = (
+        members.join(dealt, ["bucket", "class_id"])
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
+        .join(documents, "doc_id")
+        .groupBy("bucket", "owner", "part")
+        .agg(F.collect_list(F.struct("doc_id", "class_id", "sketch", "text")).alias("docs"))
+    )
+    blocks = materialise(blocks, "document-blocks")
+    key = ["owner", "part"]
+    names = blocks.select("bucket", F.struct(*key).alias("one"))
+    meeting = names.join(names.withColumnRenamed("one", "other"), "bucket").filter(
+        "one < other AND (one.owner <> other.owner OR one.owner = '')"
+    )
+    for name, side in (("one", "left"), ("other", "right")):
+        meeting = meeting.join(blocks.select("bucket", F.struct(*key).alias(name), F.col("docs").alias(side)), ["bucket", name])
+    inside = blocks.filter("owner = ''").select(F.col("docs").alias("left"), F.col("docs").alias("right"))
+    links = inside.unionByName(meeting.select("left", "right")).mapInArrow(_block_links(threshold), "a long, b long")
+    return materialise(links.distinct(), "block-links")
+
+
+def _missed(members: DataFrame, classes: DataFrame, signed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) that connect all documents of shared buckets that are similar, but not yet in one class."""
+    classes = classes.select("doc_id", "class_id")
+    sketches = signed.select("doc_id", "sketch")
+    placed = members.distinct().join(classes, "doc_id").withColumn("load", F.lit(1 / BLOCK_DOCS))
+    likely = _linked_in_buckets(placed, sketches.withColumn("text", F.lit(None).cast("binary")), threshold)
+    groups = connected_components(likely).select(F.col("component").alias("bucket"), F.col("node").alias("doc_id"))
+    documents = materialise(groups.join(texts, "doc_id").join(sketches, "doc_id"), "likely-texts")
+    load = F.lit(1 / BLOCK_DOCS) + F.sum(F.octet_length("text")) / BLOCK_BYTES
+    groups = documents.groupBy("bucket", "doc_id").agg(load.alias("load")).join(classes, "doc_id")
+    return _linked_in_buckets(groups, documents.select("doc_id", "sketch", "text"), threshold)
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """doc_id and class_id, one row per distinct ``doc_id``: the smallest id among its direct and indirect duplicates.
 
@@ -232,6 +373,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     draw = 0
     while not (found := _similar(_new_pairs(members, classes, draw), signed, texts, threshold)).isEmpty():
         classes, draw = _merged(classes, found), draw + 1
+    if not (found := _missed(members, classes, signed, texts, threshold)).isEmpty():
+        classes = _merged(classes, found)
     placed = copies.join(classes.select(F.col("doc_id").alias("first"), "class_id"), "first")
     placed = placed.groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     ids = docs.select(F.col("doc_id").cast("long")).distinct()

@@ -3,7 +3,16 @@ import random
 
 import numpy as np
 
-from seasonflow.llm.near_duplicates import keep_one_of_each, near_duplicate_classes, shingles, signatures, similarity
+from seasonflow.llm import near_duplicates
+from seasonflow.llm.near_duplicates import (
+    common_shingles,
+    keep_one_of_each,
+    near_duplicate_classes,
+    shingles,
+    signatures,
+    similarity,
+    spanning_links,
+)
 
 
 def made_up(rnd, words):
@@ -45,6 +54,32 @@ def test_classes_match_comparing_all_pairs(documents):
     assert got == brute_force(texts)
 
 
+def test_similar_pairs_in_a_family_of_almost_similar_pages(documents, monkeypatch):
+    # Pages of one template are 0.77 similar; 60 of 300 have an edited copy that is 0.81 similar.
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 70)
+    rnd = random.Random(5)
+    template = made_up(rnd, 400)
+    texts = {i: template + made_up(rnd, 58) for i in range(300)}
+    texts |= {1000 + i: texts[i][:-46] + made_up(rnd, 46) for i in range(60)}
+    texts = {i: " ".join(words) for i, words in texts.items()}
+    expected = brute_force(texts)
+    assert len(set(expected.values())) == 300
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(*texts.items())).collect()}
+    assert got == expected
+
+
+def test_common_shingles_and_spanning_links():
+    rnd = random.Random(3)
+    bags = [np.array([rnd.randrange(30) for _ in range(rnd.randrange(1, 60))], np.uint64) for _ in range(12)]
+    common = common_shingles(bags[:5], bags[5:])
+    for i, j in itertools.product(range(5), range(7)):
+        a, b = bags[i], bags[5 + j]
+        assert common[i, j] / (len(a) + len(b) - common[i, j]) == similarity(a, b)
+    marked = np.array([[1, 1, 0, 0], [1, 1, 0, 0], [0, 0, 0, 1]], bool)
+    links = spanning_links(marked)
+    assert len(links) == 4 and all(marked[x] for x in links) and {i for i, _ in links} == {0, 1, 2}
+
+
 def test_signatures_agree_as_often_as_texts_are_similar():
     rnd = random.Random(1)
     original = made_up(rnd, 400)
