@@ -1,9 +1,9 @@
 """URL filtering by a short rule list and by association rules mined from labelled URLs.
 
 A listed rule names a host and the start of a path; the longest rule that fits
-decides. Labelled pages and those that the list covers are examples from which
+decides. The labelled pages that the list does not cover are examples from which
 FP-growth mines the combinations of URL tokens that go with a verdict. Those with
-enough support and confidence judge the pages that no listed rule covers. An
+enough examples and confidence judge the other pages that the list leaves open. An
 inverted index finds the combinations of a page: each stands under its rarest
 token, so a page meets few candidates, which are then compared in full.
 """
@@ -58,9 +58,11 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, segments), lambda x: ~x.endswith(":")))
 
 
-def mine_rules(labelled: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
-    """Association rules (tokens, verdict, confidence) from rows of tokens and verdict."""
+def mine_rules(labelled: DataFrame, min_pages: int, min_confidence: float) -> DataFrame:
+    """Association rules (tokens, verdict, confidence) that ``min_pages`` rows of tokens and verdict bear out."""
     mark = "verdict:"
+    # Half a page less, so that rounding the share back to a count cannot ask for one more.
+    min_support = min(1.0, (min_pages - 0.5) / max(1, labelled.count()))
     baskets = labelled.select(F.concat("tokens", F.array(F.concat(F.lit(mark), "verdict"))).alias("items"))
     model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     return (
@@ -97,14 +99,14 @@ def filter_urls(
     pages: DataFrame,
     labels: DataFrame,
     rules: tuple[tuple[str, str, str], ...] = LISTED,
-    min_support: float = 0.01,
+    min_pages: int = 20,
     min_confidence: float = 0.95,
 ) -> DataFrame:
     """page_id, host, path, the listed ``rule`` that fits (else null) and the ``verdict`` on every page.
 
     ``labels`` holds page_id and verdict (``allow`` or ``block``) of known
-    pages. Pages that neither the list nor a mined rule covers are allowed, as
-    are all when there is nothing to learn from. A null URL has an empty host
+    pages. A mined rule needs ``min_pages`` of them, however many there are in
+    all. Pages that neither the list nor a mined rule covers are allowed. A null URL has an empty host
     and path. Rows that share an id are judged by their own URL under the list
     and together by the mined rules.
     """
@@ -113,14 +115,15 @@ def filter_urls(
     parts = materialise(parts.withColumn("tokens", url_tokens(F.col("host"), F.col("path"))), "url-tokens")
     known = labels.dropna().groupBy("page_id").agg(F.min("verdict").alias("known")).withColumnRenamed("page_id", "known_id")
     labelled = (
-        parts.join(known, F.col("page_id") == F.col("known_id"), "left")
-        .select("tokens", F.coalesce("listed.verdict", "known").alias("verdict"))
-        .dropna()
+        parts.filter("listed IS NULL")
+        .join(known, F.col("page_id") == F.col("known_id"))
+        .select("tokens", F.col("known").alias("verdict"))
     )
+    labelled = materialise(labelled, "labelled-urls")
     result = parts.select("page_id", "host", "path", F.col("listed.rule").alias("rule"), "listed")
     if labelled.isEmpty():
-        return result.withColumn("verdict", F.lit("allow")).drop("listed")
-    mined = mined_verdicts(parts.filter("listed IS NULL"), mine_rules(labelled, min_support, min_confidence))
+        return result.withColumn("verdict", F.coalesce("listed.verdict", F.lit("allow"))).drop("listed")
+    mined = mined_verdicts(parts.filter("listed IS NULL"), mine_rules(labelled, min_pages, min_confidence))
     verdict = F.coalesce("listed.verdict", "mined", F.lit("allow"))
     return (
         result.join(mined, F.col("page_id") == F.col("judged_id"), "left")

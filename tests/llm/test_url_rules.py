@@ -18,7 +18,7 @@ PAGES = {
 def test_listed_rules(spark):
     pages = spark.createDataFrame([(i, p[0], "kept") for i, p in PAGES.items()], "page_id long, url string, tokens string")
     none = spark.createDataFrame([], "page_id long, verdict string")
-    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in filter_urls(pages, none, min_support=0.9).collect()}
+    got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in filter_urls(pages, none).collect()}
     assert got == {i: p[1:] for i, p in PAGES.items()}
     assert filter_urls(pages.filter("false"), none).count() == 0
 
@@ -32,3 +32,16 @@ def test_combinations_are_learnt_from_labels(spark):
     labels = spark.createDataFrame([(i, "block" if bad(i) else "allow") for i in range(100)] + [(None, None)], "page_id long, verdict string")
     got = {r.page_id: r.verdict for r in filter_urls(pages, labels).collect()}
     assert got == {i: "block" if bad(i) else "allow" for i in range(200)}
+
+
+def test_a_small_host_is_learnt_among_many_pages(spark):
+    # 30 of 6,000 labelled pages are on the bad host; the list decides half of the others.
+    hosts = ["bad.example"] * 40 + ["listed.net", "good.example"] * 3000
+    pages = spark.createDataFrame([(i, f"http://{host}/{i}") for i, host in enumerate(hosts)], "page_id long, url string")
+    labels = [(i, "block" if i < 40 else "allow") for i in range(10, 6010)]
+    got = filter_urls(pages, spark.createDataFrame(labels, "page_id long, verdict string"))
+    assert {r.host: r.verdict for r in got.select("host", "verdict").distinct().collect()} == {
+        "bad.example": "block",
+        "listed.net": "block",
+        "good.example": "allow",
+    }
