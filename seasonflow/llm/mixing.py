@@ -2,7 +2,8 @@
 
 Every source is cut into blocks of about equal size by a hash of ``doc_id``. A
 source's target fixes how many of its blocks the mixture draws: whole passes
-over the source, then a prefix of its permuted blocks, the last one in part.
+over the source, then a prefix of its permuted blocks, the last one in part. If
+that leaves room, documents of the next blocks that still fit join the last one.
 These exact quotas enter the root of a binary tree over the output shards. At
 each node half of the blocks, drawn without replacement over all sources, go
 left and the others right, so the shards' counts follow the multivariate
@@ -124,6 +125,25 @@ def _fill(edge: DataFrame) -> DataFrame:
     return edge.drop("gap")
 
 
+def _top_up(rest: DataFrame, gaps: DataFrame) -> DataFrame:
+    """Choose documents from one block after the other until none that is left fits into its source's ``gap``."""
+    chosen = None
+    while True:
+        fitting = rest.join(F.broadcast(gaps), "source_no").filter("size <= gap")
+        if chosen is not None:
+            fitting = fitting.join(chosen, ["source_no", "block", "doc_id"], "left_anti")
+        following = fitting.groupBy("source_no").agg(F.min("position").alias("position"))
+        block = fitting.join(F.broadcast(following), ["source_no", "position"]).withColumnRenamed("gap", "room")
+        found = materialise(_fill(block).filter("picked").select("source_no", "block", "doc_id", "size"), "fitting-documents")
+        keys = found.select("source_no", "block", "doc_id")
+        chosen = keys if chosen is None else chosen.unionByName(keys)
+        if found.isEmpty():
+            return chosen
+        used = found.groupBy("source_no").agg(F.sum("size").alias("used"))
+        gaps = gaps.join(used, "source_no", "left")
+        gaps = materialise(gaps.select("source_no", (F.col("gap") - F.coalesce("used", F.lit(0))).alias("gap")), "open-room")
+
+
 def plan_mixture(
     docs: DataFrame,
     weights: tuple[int, ...] = (3, 1, 2),
@@ -182,15 +202,27 @@ def plan_mixture(
         .agg(F.sort_array(F.collect_list(F.struct("pass", "shard"))).alias("drawn"))
         .select("source_no", "block", F.col("drawn.shard").alias("shards"))
     )
-    planned = placed.join(blocks.select("source_no", "block", "in_part", "room"), ["source_no", "block"]).join(
+    planned = placed.join(blocks.select("source_no", "block", "position", "in_part", "room"), ["source_no", "block"]).join(
         drawn, ["source_no", "block"], "left"
     )
     at_edge = F.col("in_part") & (F.col("size") > 0)
     whole = planned.filter(~at_edge).withColumn("picked", ~F.col("in_part"))
-    shards = F.when(F.col("picked"), F.col("shards")).otherwise(F.slice("shards", 1, F.size("shards") - 1))
+    edge = materialise(_fill(planned.filter(at_edge)), "edge-documents")
+    used = F.coalesce(F.sum(F.when(F.col("picked"), F.col("size"))), F.lit(0))
+    last = F.first(F.element_at("shards", -1)).alias("last_shard")
+    open_room = materialise(edge.groupBy("source_no").agg((F.first("room") - used).alias("gap"), last), "open-room")
+    rest = edge.filter("NOT picked").unionByName(whole.filter("room <= 0 AND size > 0")).dropna(subset=["doc_id"])
+    rest = rest.groupBy("source_no", "block", "position", "order", "doc_id").agg(F.sum("size").alias("size"))
+    added = _top_up(materialise(rest, "documents-left"), open_room.select("source_no", "gap"))
+    added = added.join(open_room.select("source_no", "last_shard"), "source_no")
+
+    drawn_before = F.coalesce("shards", F.array().cast("array<bigint>"))
+    earlier = F.when(F.col("picked"), drawn_before).otherwise(F.slice("shards", 1, F.size("shards") - 1))
+    more = F.when(F.col("last_shard").isNotNull() & ~(F.col("in_part") & F.col("picked")), F.array("last_shard"))
     return (
-        whole.unionByName(_fill(planned.filter(at_edge)))
-        .withColumn("shards", F.coalesce(shards, F.array().cast("array<bigint>")))
+        whole.unionByName(edge)
+        .join(added, ["source_no", "block", "doc_id"], "left")
+        .withColumn("shards", F.concat(earlier, F.coalesce(more, F.array().cast("array<bigint>"))))
         .withColumn("taken", F.col("size") * F.size("shards"))
         .select("doc_id", "size", "source_size", "target", "taken", "shards")
     )

@@ -44,6 +44,15 @@ def test_taken_words_meet_the_targets(documents):
         assert 0.99 * wanted - 3 <= taken[s] <= wanted + 1e-6
 
 
+def test_a_long_document_leaves_no_room_open(documents):
+    rows = [(s * 1000 + i, "w " * (6 if i else 400), f"s{s:02}") for s in range(12) for i in range(101)]
+    plan = plan_mixture(documents(*rows), weights=(1,), share=0.5, block_words=250, shard_words=2000).collect()
+    taken = collections.Counter()
+    for r in plan:
+        taken[r.doc_id // 1000] += r.taken
+    assert all(500 - 6 < taken[s] <= 500 for s in range(12)), taken
+
+
 def test_reruns_agree_and_the_mixture_holds_every_draw(documents):
     docs = corpus(documents, sources=3).withColumn("_note", F.lit("kept"))
     plan = {r.doc_id: r.shards for r in plan_mixture(docs, block_words=500, shard_words=3000).collect()}
