@@ -33,7 +33,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
-def _windowed(facts: DataFrame) -> DataFrame:
+def windowed(facts: DataFrame) -> DataFrame:
     return facts.filter(
         F.col("season_display_title").isNotNull()
         & F.col("series_premiere_dt").isNotNull()
@@ -44,7 +44,7 @@ def _windowed(facts: DataFrame) -> DataFrame:
 def _viewer_window_engagement(facts: DataFrame, min_mins: int, extra: list[str] | None = None) -> DataFrame:
     """Per window (plus ``extra`` keys) and viewer: whether the viewer engaged."""
     keys = WINDOW + (extra or []) + ["user_id"]
-    return _windowed(facts).groupBy(*keys).agg(F.bool_or(engaged(min_mins)).alias("eng"))
+    return windowed(facts).groupBy(*keys).agg(F.bool_or(engaged(min_mins)).alias("eng"))
 
 
 def window_starters(facts: DataFrame, min_mins: int) -> DataFrame:
@@ -65,7 +65,7 @@ def window_over_window_starters(facts: DataFrame, p: RunParams) -> DataFrame:
 
 def _latest_window(facts: DataFrame) -> DataFrame:
     """Each season's largest days_since_premiere."""
-    return _windowed(facts).groupBy(*SEASON).agg(F.max("days_since_premiere").alias("days_since_premiere"))
+    return windowed(facts).groupBy(*SEASON).agg(F.max("days_since_premiere").alias("days_since_premiere"))
 
 
 LEADERBOARD_SIZE = 10
@@ -85,7 +85,7 @@ def season_leaderboard(facts: DataFrame, p: RunParams, size: int = LEADERBOARD_S
 
 def segment_share(facts: DataFrame, p: RunParams) -> DataFrame:
     """How each season's latest-window starters split across platform groups and plan tiers."""
-    latest_facts = _windowed(facts).join(_latest_window(facts), WINDOW, "left_semi")
+    latest_facts = windowed(facts).join(_latest_window(facts), WINDOW, "left_semi")
     per_seg = _viewer_window_engagement(latest_facts, p.min_threshold_mins, ["platform_group", "plan_tier"]).filter("eng")
     seg = per_seg.groupBy(*WINDOW, "platform_group", "plan_tier").agg(F.count(F.lit(1)).alias("starters"))
     season = (
@@ -221,7 +221,7 @@ def _season_intended(rows: DataFrame) -> DataFrame:
 
 def finishers_by_window(facts: DataFrame, p: RunParams) -> DataFrame:
     """Viewers who engaged with every intended episode, per season window, and first-time finishers."""
-    rows = _windowed(facts).filter(int_text("episodes_intended_total") > F.lit(1))
+    rows = windowed(facts).filter(int_text("episodes_intended_total") > F.lit(1))
     per_user = rows.groupBy(*WINDOW, "user_id").agg(
         F.count_distinct(F.when(engaged(p.min_threshold_mins), int_text("episode_number"))).alias("eps")
     )
@@ -243,7 +243,7 @@ def finishers_by_window(facts: DataFrame, p: RunParams) -> DataFrame:
 
 def viewer_season_progress(facts: DataFrame, p: RunParams) -> DataFrame:
     """Each viewer's episodes engaged and finished in their season's latest window."""
-    rows = _windowed(facts)
+    rows = windowed(facts)
     latest_rows = rows.join(_latest_window(facts), WINDOW, "left_semi")
     ep = int_text("episode_number")
     progress = latest_rows.groupBy(*SEASON, "user_id").agg(
@@ -339,7 +339,7 @@ def watch_depth_histogram(facts: DataFrame, p: RunParams) -> DataFrame:
 
 def episode_dropoff_points(facts: DataFrame, p: RunParams) -> DataFrame:
     """Where audiences stop: viewers by the last episode they engaged with, per season's latest window."""
-    rows = _windowed(facts).join(_latest_window(facts), WINDOW, "left_semi")
+    rows = windowed(facts).join(_latest_window(facts), WINDOW, "left_semi")
     ep = int_text("episode_number")
     last = (
         rows.groupBy(*SEASON, "user_id")
@@ -359,7 +359,7 @@ FIRST_WINDOW_DAYS = 7
 
 def binge_velocity(facts: DataFrame, p: RunParams) -> DataFrame:
     """How fast binge drops are consumed: viewers by distinct episodes engaged in the first window."""
-    rows = _windowed(facts).filter(
+    rows = windowed(facts).filter(
         (F.col("release_model") == F.lit("Binge")) & (F.col("days_since_premiere") == FIRST_WINDOW_DAYS)
     )
     per_user = (

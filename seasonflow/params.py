@@ -25,7 +25,8 @@ class RunParams:
     """Everything a completion-rollup run depends on.
 
     run_date / lookback_days: premieres on or after ``run_date - lookback_days``
-        (the cutoff) are recomputed; there is no upper bound.
+        (the cutoff) are recomputed; there is no upper bound. A run is as of
+        today (UTC) unless it says otherwise.
     min_threshold_mins: minutes that make a view "engaged".
     finish_pct_threshold: percent of runtime that makes a view "finished".
     platform_filter: platform whose viewing fixes episode titles and positions.
@@ -34,7 +35,7 @@ class RunParams:
     air_date_titles: season titles whose availability follows the air date.
     """
 
-    run_date: dt.date
+    run_date: dt.date = dataclasses.field(default_factory=lambda: dt.datetime.now(dt.UTC).date())
     lookback_days: int = DEFAULT_LOOKBACK_DAYS
     min_threshold_mins: int = DEFAULT_MIN_THRESHOLD_MINS
     finish_pct_threshold: int = DEFAULT_FINISH_PCT_THRESHOLD

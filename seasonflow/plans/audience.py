@@ -1,7 +1,8 @@
 """Runnable audience jobs over the viewing facts of a data folder.
 
-Each job takes ``(spark, data_dir)`` and uses the engagement thresholds of
-the latest scheduled refresh run.
+Each job takes ``(spark, data_dir)``. A view counts as engaged from two minutes
+on and as finished from 75 % of the runtime. The survivorship jobs cover the same
+premieres as the latest scheduled refresh and use its thresholds.
 """
 
 from __future__ import annotations
@@ -9,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seasonflow.operators import audience, coviewing, models, sketches
+from seasonflow.params import RunParams
 from seasonflow.sources.tables import latest_scheduled_params, read_viewing_facts
 
 
 def _run(spark: SparkSession, data_dir: str, op) -> DataFrame:
-    return op(read_viewing_facts(spark, data_dir), latest_scheduled_params(spark, data_dir))
+    return op(read_viewing_facts(spark, data_dir), RunParams())
 
 
 def window_over_window_starters(spark, data_dir):
@@ -37,11 +39,11 @@ def per_episode_engagement(spark, data_dir):
 
 
 def survivorship_counts(spark, data_dir):
-    return _run(spark, data_dir, audience.survivorship_counts)
+    return audience.survivorship_counts(read_viewing_facts(spark, data_dir), latest_scheduled_params(spark, data_dir))
 
 
 def distinct_episode_survivorship(spark, data_dir):
-    return _run(spark, data_dir, audience.distinct_episode_survivorship)
+    return audience.distinct_episode_survivorship(read_viewing_facts(spark, data_dir), latest_scheduled_params(spark, data_dir))
 
 
 def finishers_by_window(spark, data_dir):

@@ -146,3 +146,14 @@ class PublishedRollup(VersionedTable):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, ROLLUP_SCHEMA, range_col="premiere_date")
+
+
+class TracedRollup(VersionedTable):
+    """A published rollup that also names the refresh run of each row.
+
+    ``PublishedRollup`` reads and refreshes the same table; rows that it adds name no run.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        run = T.StructField("refreshed_by_run_id", T.LongType(), True)
+        super().__init__(spark, root, T.StructType([*ROLLUP_SCHEMA.fields, run]), range_col="premiere_date")

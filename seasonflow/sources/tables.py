@@ -122,24 +122,41 @@ RULE_USE_AIR_DATE = "use_air_date"
 MAX_RULE_TITLES = 100_000
 
 
+#: Starts the name of a database, where a folder of tables is expected.
+CATALOG = "catalog:"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_declared(spark: SparkSession, data_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """A table with its declared columns, in order.
+
+    ``data_dir`` is a folder or, as ``catalog:<database>``, a database of the
+    session's catalog. In a folder the table is ``<name>.parquet``: one file, or
+    a folder of files, which may be partitioned by any of the columns.
+    """
+    if data_dir.startswith(CATALOG):
+        table = spark.table(f"{data_dir.removeprefix(CATALOG)}.{name}")
+        return table.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(schema).parquet(table_path(data_dir, name)).select(*schema.names)
+
+
 def read_viewing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(FACT_SCHEMA).parquet(table_path(data_dir, "viewing_facts"))
+    return read_declared(spark, data_dir, "viewing_facts", FACT_SCHEMA)
 
 
 def read_rollup_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(ROLLUP_SCHEMA).parquet(table_path(data_dir, "rollup_history"))
+    return read_declared(spark, data_dir, "rollup_history", ROLLUP_SCHEMA)
 
 
 def read_title_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(TITLE_RULES_SCHEMA).parquet(table_path(data_dir, "title_rules"))
+    return read_declared(spark, data_dir, "title_rules", TITLE_RULES_SCHEMA)
 
 
 def read_refresh_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(REFRESH_RUNS_SCHEMA).parquet(table_path(data_dir, "refresh_runs"))
+    return read_declared(spark, data_dir, "refresh_runs", REFRESH_RUNS_SCHEMA)
 
 
 def rule_title_lists(rules: DataFrame, names: tuple[str, ...]) -> dict[str, tuple[str, ...]]:
@@ -186,6 +203,7 @@ def latest_scheduled_params(spark: SparkSession, data_dir: str) -> RunParams:
     """Parameters of the most recent scheduled refresh in refresh_runs.
 
     This is the run a regular refresh performs; ad-hoc runs are variants of it.
+    Where none is scheduled, a run as of today with the default thresholds.
     """
     runs = read_refresh_runs(spark, data_dir)
     row = (
@@ -193,6 +211,8 @@ def latest_scheduled_params(spark: SparkSession, data_dir: str) -> RunParams:
         .orderBy(F.col("run_date").desc(), F.col("requested_at").desc(), F.col("run_id").desc())
         .first()
     )
+    rules = read_title_rules(spark, data_dir)
     if row is None:
-        raise ValueError(f"{table_path(data_dir, 'refresh_runs')} holds no scheduled run to take parameters from")
-    return params_from_run(row, read_title_rules(spark, data_dir))
+        lists = rule_title_lists(rules, (RULE_NO_BINGE_CAP, RULE_USE_AIR_DATE))
+        return RunParams(binge_cap_exempt_titles=lists[RULE_NO_BINGE_CAP], air_date_titles=lists[RULE_USE_AIR_DATE])
+    return params_from_run(row, rules)
