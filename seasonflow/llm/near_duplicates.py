@@ -12,8 +12,8 @@ Bands of coordinates lead similar documents into common buckets. There each
 document meets a few leaders of the bucket: first the one that shares buckets
 with the most others, as the original of a group of edited copies does. One byte per coordinate tells which
 pairs cannot be similar; the others are compared exactly, on the full texts.
-Documents that are not yet in one class meet new leaders in further rounds until
-a round finds no link.
+Documents that are not yet in one class meet new leaders in further rounds, as
+long as that pays.
 
 Leaders join large groups cheaply, but can miss a pair among many documents that
 are almost similar enough, such as pages of one template. So the buckets that
@@ -44,6 +44,8 @@ BANDS, ROWS = 30, 5
 DARTS = 7.0
 #: Leaders that every bucket draws in the rounds after the first.
 LEADERS = 2
+#: Leaders are drawn again as long as one in so many comparisons finds a link; the search of buckets finds the rest.
+WORTHWHILE = 10
 #: Up to so many ids are sent to all tasks to pick texts; beyond that the texts are joined by shuffling.
 BROADCAST_IDS = 500_000
 #: Words hashed at a time, which bounds a worker's memory.
@@ -225,28 +227,37 @@ def _least(threshold: float) -> float:
     return threshold - 5 * (threshold * (1 - threshold) / (BANDS * ROWS)) ** 0.5
 
 
-def _similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs (a, b) of documents whose texts are similar enough."""
+def _picked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts of the wanted documents, without shuffling all texts unless very many are wanted."""
+    few = wanted.count() <= BROADCAST_IDS
+    return materialise(texts.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi"), "compared-texts")
+
+
+def _similar(pairs: DataFrame, signed: DataFrame, texts: DataFrame, threshold: float) -> tuple[DataFrame, int]:
+    """The pairs (a, b) of documents whose texts are similar enough, and how many were compared to find them."""
     likely = _beside(pairs, signed, "sketch").filter(_sketch_similarity("of_a", "of_b") >= _least(threshold)).select("a", "b")
     likely = materialise(likely, "likely-pairs")
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    few = wanted.count() <= BROADCAST_IDS
-    picked = materialise(texts.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi"), "compared-texts")
+    picked = _picked(texts, likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     similar = _beside(likely, picked, "text").filter(_text_similarity("of_a", "of_b") >= threshold)
-    return materialise(similar.select("a", "b").distinct(), "similar-pairs")
+    return materialise(similar.select("a", "b").distinct(), "similar-pairs"), likely.count()
 
 
 def _new_pairs(members: DataFrame, classes: DataFrame, draw: int) -> DataFrame:
-    """The documents of shared buckets beside the buckets' leaders, where their classes differ."""
+    """Documents beside leaders of their buckets, where their classes differ.
+
+    In the first draw a document meets one leader: of all its buckets' leaders
+    the one that meets the most others.
+    """
     placed = members.join(classes, "doc_id")
-    who = [F.col("doc_id"), F.col("class_id")]
     if draw == 0:
-        first = [F.min(F.struct(-F.col("met"), *who))]
+        leaders = placed.groupBy("bucket").agg(F.min(F.struct(-F.col("met"), "doc_id", "class_id")).alias("leader"))
+        met = placed.join(leaders, "bucket").groupBy("doc_id", "class_id").agg(F.min("leader").alias("leader"))
     else:
-        first = [F.min(F.struct(F.xxhash64(F.lit(draw * LEADERS + i), "bucket", "doc_id"), *who)) for i in range(LEADERS)]
-    chosen = [F.struct(leader.doc_id.alias("doc_id"), leader.class_id.alias("class_id")) for leader in first]
-    leaders = placed.groupBy("bucket").agg(F.array(*chosen).alias("leaders"))
-    met = placed.join(leaders, "bucket").select("doc_id", "class_id", F.explode("leaders").alias("leader"))
+        order = [F.xxhash64(F.lit(draw * LEADERS + i), "bucket", "doc_id") for i in range(LEADERS)]
+        chosen = [F.min_by(F.struct("doc_id", "class_id"), rank) for rank in order]
+        leaders = placed.groupBy("bucket").agg(F.array(*chosen).alias("leaders"))
+        others = F.filter("leaders", lambda leader: leader.class_id != F.col("class_id"))
+        met = placed.join(leaders, "bucket").select("doc_id", "class_id", F.explode(others).alias("leader"))
     return (
         met.filter("class_id <> leader.class_id")
         .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b"))
@@ -340,7 +351,9 @@ def _missed(members: DataFrame, classes: DataFrame, signed: DataFrame, texts: Da
     placed = members.distinct().join(classes, "doc_id").withColumn("load", F.lit(1 / BLOCK_DOCS))
     likely = _linked_in_buckets(placed, sketches.withColumn("text", F.lit(None).cast("binary")), threshold)
     groups = connected_components(likely).select(F.col("component").alias("bucket"), F.col("node").alias("doc_id"))
-    documents = materialise(groups.join(texts, "doc_id").join(sketches, "doc_id"), "likely-texts")
+    groups = materialise(groups, "likely-groups")
+    held = _picked(texts, groups.select("doc_id"))
+    documents = materialise(groups.join(held, "doc_id").join(sketches, "doc_id"), "likely-texts")
     load = F.lit(1 / BLOCK_DOCS) + F.sum(F.octet_length("text")) / BLOCK_BYTES
     groups = documents.groupBy("bucket", "doc_id").agg(load.alias("load")).join(classes, "doc_id")
     return _linked_in_buckets(groups, documents.select("doc_id", "sketch", "text"), threshold)
@@ -370,9 +383,13 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     classes = classes.join(members.groupBy("doc_id").agg(F.sum("met").alias("met")), "doc_id", "left")
     members = members.select("doc_id", "bucket")
     classes = _merged(classes, repeated.select("a", "b")) if not repeated.isEmpty() else materialise(classes, "classes")
-    draw = 0
-    while not (found := _similar(_new_pairs(members, classes, draw), signed, texts, threshold)).isEmpty():
-        classes, draw = _merged(classes, found), draw + 1
+    draw, worthwhile = 0, True
+    while worthwhile:
+        found, compared = _similar(_new_pairs(members, classes, draw), signed, texts, threshold)
+        links = found.count()
+        if links:
+            classes = _merged(classes, found)
+        draw, worthwhile = draw + 1, links and links * WORTHWHILE >= compared
     if not (found := _missed(members, classes, signed, texts, threshold)).isEmpty():
         classes = _merged(classes, found)
     placed = copies.join(classes.select(F.col("doc_id").alias("first"), "class_id"), "first")
