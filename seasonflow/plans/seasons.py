@@ -9,13 +9,14 @@ stopped job leaves the last published version as it was, and a rerun completes i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seasonflow.operators import activity, season_records, summary
+from seasonflow.operators import activity, reach, season_records, summary
 from seasonflow.operators.replay import replay_refreshes
 from seasonflow.params import RunParams
 from seasonflow.plans.quality import publish
-from seasonflow.sources.published import TracedRollup
+from seasonflow.sources.published import TracedRollup, VersionedTable
 from seasonflow.sources.scratch import materialise
 from seasonflow.sources.storage import storage_root
 from seasonflow.sources.tables import (
@@ -83,3 +84,32 @@ def completion_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def executive_audience_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewers, starts and completions for every combination of segments, with all subtotals."""
     return summary.executive_audience_summary(read_viewing_facts(spark, data_dir), RunParams())
+
+
+def audience_sketches(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Which platforms reach viewers of a season that no other platform reaches, told from stored summaries.
+
+    The summaries of facts that landed since the last run are added to the table
+    first. Earlier facts are not read again, except those of the last date, whose
+    summaries are replaced since more may have landed on it.
+    """
+    facts = read_viewing_facts(spark, data_dir)
+    schema = T.StructType.fromDDL(reach.AUDIENCE_SUMMARY)
+    table = VersionedTable(spark, target or storage_root(spark, data_dir, "audience_summaries"), schema, "landed_on")
+    last = table.read().agg(F.max("landed_on")).first()[0]
+    if last is None:
+        table.replace_all(reach.audience_summaries(facts, RunParams()))
+    else:
+        recent = facts.filter(F.col("loaded_at") >= F.lit(last).cast("timestamp_ntz"))
+        table.replace_from(last, reach.audience_summaries(recent, RunParams()))
+    return reach.platform_reach(table.read())
+
+
+def season_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in which at least 25 viewers took up seasons."""
+    return reach.season_paths(read_viewing_facts(spark, data_dir), RunParams())
+
+
+def smallest_season_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The few seasons that together reach 90 % of all viewers."""
+    return reach.smallest_season_bundle(read_viewing_facts(spark, data_dir), RunParams())

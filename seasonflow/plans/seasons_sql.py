@@ -204,3 +204,17 @@ SELECT {", ".join(_KEY)}, version, valid_from,
        lead(valid_from) OVER (PARTITION BY {", ".join(_KEY)} ORDER BY version) - 1 AS valid_to,
        {", ".join(_METADATA)}, fact_rows
 FROM versions"""
+
+# The summaries are exact as long as a season has fewer than 2**14 viewers.
+AUDIENCE_SKETCHES_SQL = f"""
+WITH viewers AS (
+  SELECT DISTINCT season_display_title, platform_group, user_id FROM viewing_facts
+  WHERE season_display_title IS NOT NULL AND {_ENG}
+),
+spread AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY season_display_title, user_id) AS platforms FROM viewers
+),
+totals AS (SELECT season_display_title, COUNT(DISTINCT user_id) AS season_viewers FROM viewers GROUP BY ALL)
+SELECT season_display_title, platform_group, season_viewers, COUNT(*) AS platform_viewers,
+       COUNT(*) FILTER (platforms > 1) AS also_elsewhere, COUNT(*) FILTER (platforms = 1) AS only_here
+FROM spread JOIN totals USING (season_display_title) GROUP BY ALL"""
