@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonflow.functions.expressions import engaged, finished, int_text, is_finite
-from seasonflow.operators.catalog import adjusted_length
+from seasonflow.operators.catalog import season_thresholds_end
 from seasonflow.operators.engagement import recent_premieres
 from seasonflow.params import RunParams
 
@@ -167,7 +167,7 @@ def _survival(facts: DataFrame, p: RunParams, per_viewer_k: Column) -> DataFrame
         & (int_text("episodes_intended_total") > F.lit(1))
     )
     viewers = rows.groupBy(*SURVIVAL_GROUP, "user_id").agg(
-        per_viewer_k.alias("k"), F.max(adjusted_length(p)).alias("n")
+        per_viewer_k.alias("k"), F.max(season_thresholds_end(p)).alias("n")
     )
     hist = viewers.groupBy(*SURVIVAL_GROUP, "k").agg(F.count(F.lit(1)).alias("users"), F.max("n").alias("n"))
     g = Window.partitionBy(*SURVIVAL_GROUP)

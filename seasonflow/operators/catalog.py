@@ -122,6 +122,15 @@ def adjusted_length(p: RunParams):
     return F.when(F.coalesce(capped, F.lit(False)), drop).otherwise(intended)
 
 
+# No season has more episodes. Larger totals are typing errors, which ``implausible_season_totals`` lists.
+LONGEST_SEASON = 100_000
+
+
+def season_thresholds_end(p: RunParams):
+    """N where a season can have so many episodes, else NULL, so one mistyped total can't flood or stop a report."""
+    return F.when(adjusted_length(p) <= LONGEST_SEASON, adjusted_length(p))
+
+
 def adjusted_season_length(facts: DataFrame, p: RunParams) -> DataFrame:
     """Per (title, release model, drop, intended): the parsed totals and N."""
     return (
@@ -203,10 +212,6 @@ def episode_bounds(facts: DataFrame, p: RunParams) -> DataFrame:
 # ---------------------------------------------------------------- thresholds
 
 
-# A planned total beyond this is a typing error and yields no thresholds.
-LONGEST_SEASON = 100_000
-
-
 def _series_from(episodes: DataFrame, p: RunParams) -> DataFrame:
     variants = (
         episodes.filter(int_text("episodes_intended_total") > F.lit(1)).select(*p.run_keys, *METADATA_KEY).distinct()

@@ -23,8 +23,8 @@ def recent_premieres(facts: DataFrame, p: RunParams) -> DataFrame:
     return facts.filter(F.col("series_premiere_dt") >= F.lit(p.cutoff))
 
 
-# An offset beyond this many days belongs to no real episode; the date is then unknown.
-MAX_OFFSET_DAYS = 1_000_000
+# The first and last date that exist, 0001-01-01 and 9999-12-31, in days from 1970-01-01.
+FIRST_DATE, LAST_DATE = -719162, 2932896
 
 
 def normalized_episode_date(p: RunParams):
@@ -33,7 +33,7 @@ def normalized_episode_date(p: RunParams):
     1. the title is an air-date title: the air date, even if NULL;
     2. a release model other than 'Weekly': the premiere;
     3. no usable available date but an air date: the air date;
-    4. no air date: premiere + 7 x (episode - initial drop) days;
+    4. no air date: premiere + 7 x (episode - initial drop) days, if there is such a date;
     5. otherwise the available date.
     A NULL condition falls through to the next rule.
     """
@@ -43,8 +43,8 @@ def normalized_episode_date(p: RunParams):
     title = F.col("season_display_title")
     later_episodes = F.try_subtract(int_text("episode_number"), int_text("episodes_initial_drop"))
     offset_days = F.try_multiply(later_episodes, F.lit(7))
-    plausible = offset_days.between(-MAX_OFFSET_DAYS, MAX_OFFSET_DAYS)
-    rule4 = F.date_add(premiere, F.when(plausible, offset_days).cast("int"))
+    day = F.try_add(F.unix_date(premiere).cast("long"), offset_days)
+    rule4 = F.date_from_unix_date(F.when(day.between(FIRST_DATE, LAST_DATE), day).cast("int"))
     in_air_list = title.isin(list(p.air_date_titles)) if p.air_date_titles else F.lit(False)
     return (
         F.when(in_air_list, air)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonflow.functions.expressions import engaged, int_text, is_blank
+from seasonflow.operators.catalog import LONGEST_SEASON
 from seasonflow.operators.engagement import normalize_episode_dates
 from seasonflow.params import RunParams
 from seasonflow.sources.tables import FACT_NAMES
@@ -183,6 +184,16 @@ def unparseable_episode_numbers(facts: DataFrame) -> DataFrame:
     )
 
 
+def implausible_season_totals(facts: DataFrame) -> DataFrame:
+    """Planned totals and initial drops that no season can have; rows with them set no thresholds."""
+    totals = ["episodes_intended_total", "episodes_initial_drop"]
+    return (
+        facts.filter(F.greatest(*[int_text(c) for c in totals]) > LONGEST_SEASON)
+        .groupBy("season_display_title", *totals)
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )
+
+
 def phantom_episode_views(facts: DataFrame, p: RunParams) -> DataFrame:
     """Engaged views of episodes not yet available by the window's end."""
     rows = normalize_episode_dates(facts, p).filter(

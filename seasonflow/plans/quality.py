@@ -97,3 +97,7 @@ def episode_number_gaps(spark, data_dir):
 
 def unmatched_title_rules(spark, data_dir):
     return quality.unmatched_title_rules(read_title_rules(spark, data_dir), read_viewing_facts(spark, data_dir))
+
+
+def implausible_season_totals(spark, data_dir):
+    return quality.implausible_season_totals(read_viewing_facts(spark, data_dir))

@@ -114,3 +114,9 @@ SELECT DISTINCT r.season_display_title, r.rule,
           WHERE lower(trim(v.season_display_title)) = lower(trim(r.season_display_title))) AS close_match
 FROM title_rules r
 WHERE NOT EXISTS (SELECT 1 FROM viewing_facts v WHERE v.season_display_title = r.season_display_title)"""
+
+IMPLAUSIBLE_SEASON_TOTALS_SQL = f"""
+SELECT season_display_title, episodes_intended_total, episodes_initial_drop, COUNT(*) AS row_count
+FROM viewing_facts
+WHERE {integer("episodes_intended_total")} > 100000 OR {integer("episodes_initial_drop")} > 100000
+GROUP BY ALL"""

@@ -43,7 +43,10 @@ def watchable_from(row, p):
     if aired is None:
         episode, dropped = integer(row["episode_number"]), integer(row["episodes_initial_drop"])
         weeks = None if None in (episode, dropped) else episode - dropped
-        return None if weeks is None or abs(weeks) > 10**5 else premiere + dt.timedelta(weeks=weeks)
+        try:
+            return None if weeks is None else premiere + dt.timedelta(weeks=weeks)
+        except OverflowError:
+            return None
     return offered
 
 
