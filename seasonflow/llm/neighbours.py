@@ -123,33 +123,34 @@ def nearest_neighbours(embeddings: DataFrame, query_ids, k: int = 10) -> DataFra
 
     ``query_ids`` is a condition that the queries' rows of ``embeddings`` meet.
     The score is the Euclidean distance, nearest first and ties by vec_id. A
-    query's own row is no neighbour. There are fewer than ``k`` only where the
-    ranges hold fewer vectors. Without usable vectors the result is empty.
+    query's own row is no neighbour. There are fewer than ``k`` only where there
+    are no more vectors: queries whose ranges hold too few are compared with all.
+    Without usable vectors the result is empty.
     """
     spark = embeddings.sparkSession
     vectors, size, rows = usable_vectors(embeddings)
     if not rows:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     keyed = _with_keys(vectors, size)
-    count = max(2, min(RANGES, rows // LEAST_ROWS))
+    # Of equal vectors only those with the smallest ids can be among the nearest.
+    first = Window.partitionBy("vector").orderBy("vec_id")
+    kept = vectors.distinct().withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= k + 1)
+    kept = materialise(kept.select("vec_id", "nth"), "first-of-equal-vectors")
+    # Each different vector counts once, so a common one doesn't fill the ranges.
+    different = keyed.join(kept.filter("nth = 1"), "vec_id", "left_semi")
+    count = max(2, min(RANGES, kept.filter("nth = 1").count() // LEAST_ROWS))
     shares = [i / count for i in range(1, count)]
-    bounds = keyed.agg(*[F.percentile_approx(F.col("keys")[c], shares) for c in range(CURVES)]).first()
+    bounds = different.agg(*[F.percentile_approx(F.col("keys")[c], shares) for c in range(CURVES)]).first()
     parts = -(-rows // (count * PART_ROWS))
     below = F.zip_with(F.lit([list(cuts) for cuts in bounds]), "keys", lambda cuts, key: F.filter(cuts, lambda c: c < key))
     placed = keyed.select("vec_id", "vector", F.posexplode(F.transform(below, F.size)).alias("curve", "range"))
 
-    # Of equal vectors only those with the smallest ids can be among the nearest.
-    first = Window.partitionBy("vector").orderBy("vec_id")
-    kept = vectors.distinct().withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= k + 1)
     stored = placed.join(kept.select("vec_id").distinct(), "vec_id", "left_semi").withColumn(
         "part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
     )
     near = F.sequence(F.greatest(F.col("range") - 1, F.lit(0)), F.least(F.col("range") + 1, F.lit(count - 1)))
-    asked = (
-        placed.filter(query_ids)
-        .select(F.col("vec_id").alias("query_id"), F.col("vector").alias("point"), "curve", F.explode(near).alias("near"))
-        .withColumn("of", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-        .withColumnRenamed("curve", "on")
+    queries = placed.filter(query_ids).select(
+        F.col("vec_id").alias("query_id"), F.col("vector").alias("point"), F.col("curve").alias("on"), near.alias("near")
     )
 
     def nearest(queries: pa.Table, others: pa.Table) -> pa.Table:
@@ -164,18 +165,25 @@ def nearest_neighbours(embeddings: DataFrame, query_ids, k: int = 10) -> DataFra
         kinds = (pa.int64(), pa.int64(), pa.float64())
         return pa.table([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["query_id", "vec_id", "score"])
 
-    found = (
-        asked.groupBy("on", "near", "of")
-        .cogroup(stored.groupBy("curve", "range", "part"))
-        .applyInArrow(nearest, "query_id long, vec_id long, score double")
-        .distinct()
-    )
-    ranked = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    return (
-        found.withColumn("rank", F.row_number().over(ranked))
-        .filter(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+    def search(asked: DataFrame) -> DataFrame:
+        """The ``k`` nearest of all vectors in the ranges that each query asks."""
+        dealt = asked.withColumn("near", F.explode("near")).withColumn("of", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        found = (
+            dealt.groupBy("on", "near", "of")
+            .cogroup(stored.groupBy("curve", "range", "part"))
+            .applyInArrow(nearest, "query_id long, vec_id long, score double")
+            .distinct()
+        )
+        ranked = Window.partitionBy("query_id").orderBy("score", "vec_id")
+        return found.withColumn("rank", F.row_number().over(ranked)).filter(F.col("rank") <= k)
+
+    found = materialise(search(queries), "neighbours-in-ranges")
+    full = found.filter(F.col("rank") == min(k, rows - 1)).select("query_id")
+    few = queries.filter("on = 0").join(full, "query_id", "left_anti")
+    if rows > 1 and not few.isEmpty():  # their ranges hold too few vectors, so they ask them all
+        every = search(few.withColumn("near", F.sequence(F.lit(0), F.lit(count - 1))))
+        found = found.join(few, "query_id", "left_anti").unionByName(every)
+    return found.select("query_id", "rank", "vec_id", "score")
 
 
 def _smallest(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:

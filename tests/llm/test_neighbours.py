@@ -58,3 +58,17 @@ def test_odd_vectors_and_ties(spark):
     few = found(nearest_neighbours(table.filter("vec_id IN (0, 1, 100)"), F.col("vec_id") == 0).collect())
     assert few == {0: [(1, 0.0), (100, 1.0)]}
     assert nearest_neighbours(table.filter("vec_id >= 200 AND vec_id <> 205"), F.lit(True)).count() == 0
+
+
+def test_common_vectors_do_not_hide_the_others(spark):
+    vectors = {i: [1.0, 2.0, 3.0] for i in range(3000)} | {5000: [9.0, -4.0, 2.0]}
+    table = spark.createDataFrame([(i, v, 0) for i, v in vectors.items()], SCHEMA)
+    got = found(nearest_neighbours(table, F.col("vec_id") >= 2999).collect())
+    assert got == {q: exact(vectors, q) for q in (2999, 5000)}
+    # A dense clump around one point fills most ranges, and few vectors lie far from it.
+    rng = np.random.default_rng(9)
+    vectors = {i: (1 + rng.normal(size=8) * 1e-6).tolist() for i in range(2000)}
+    vectors |= {3000 + i: (rng.normal(size=8) * 50).tolist() for i in range(5)}
+    table = spark.createDataFrame([(i, v, 0) for i, v in vectors.items()], SCHEMA)
+    got = found(nearest_neighbours(table, F.col("vec_id") >= 3000).collect())
+    assert all(len(got[query]) == 10 for query in range(3000, 3005))
