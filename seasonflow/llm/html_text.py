@@ -43,6 +43,9 @@ CLOSES = {
 DEEPEST = 8
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+#: Padding makes a table at most about so many times as long as its text.
+PADDED = 8
+
 
 class Flow:
     """Text laid out line by line; white space collapses as in a browser."""
@@ -76,21 +79,46 @@ class Flow:
         return "".join(self.parts)
 
 
-def aligned(rows: list[list[str]]) -> str:
-    """The rows of a table as text, each column as wide as its widest line."""
-    cells = [[cell.split("\n") for cell in row] for row in rows]
-    widths = [0] * max(map(len, cells))
-    for row in cells:
-        for i, lines in enumerate(row):
-            widths[i] = max(widths[i], *map(len, lines))
+def aligned(rows: list[list[tuple[str, int]]]) -> str:
+    """The rows of a table as text; a cell is its text and the number of columns it spans.
+
+    A column is as wide as its widest line. Where that would make the table many
+    times longer than its text, the widest columns are not padded.
+    """
+    placed, widths = [], {}
+    for row in rows:
+        at, cells = 0, []
+        for text, span in row:
+            lines = text.split("\n")
+            cells.append((at, at + span, lines))
+            if span == 1:
+                widths[at] = max(widths.get(at, 0), *map(len, lines))
+            at += span
+        placed.append(cells)
+    heights = [max(len(lines) for *_, lines in cells) for cells in placed]
+    room = PADDED * sum(len(text) + 1 for row in rows for text, _ in row)
+    total = sum(widths.values())
+    for column in sorted(widths, key=widths.get, reverse=True):
+        if sum(heights) * total <= room:
+            break
+        total -= widths[column]
+        widths[column] = 0
     shown = []
-    for row in cells:
-        for k in range(max(map(len, row), default=0)):
-            line = [(lines[k] if k < len(lines) else "").ljust(width) for lines, width in zip(row, widths, strict=False)]
-            shown.append("  ".join(line).rstrip())
+    for cells, height in zip(placed, heights, strict=True):
+        across = [[widths[c] for c in range(low, high) if c in widths] for low, high, _ in cells]
+        spaces = [sum(columns) + 2 * max(0, len(columns) - 1) * any(columns) for columns in across]
+        for k in range(height):
+            line = [(lines[k] if k < len(lines) else "", space) for (*_, lines), space in zip(cells, spaces, strict=True)]
+            shown.append("  ".join(text.ljust(space) for text, space in line if text or space).rstrip())
     return "\n".join(shown)
 
 
+def _span(given: str | None) -> int:
+    """The columns of a cell; browsers read 1000 at most, and anything odd as one."""
+    digits = re.match(r"\s*([0-9]{1,9})", given or "")
+    return min(1000, max(1, int(digits[1]))) if digits else 1
+
+
 class PageText(HTMLParser):
     """Builds the tree of open elements and writes the visible text."""
 
@@ -100,7 +128,8 @@ class PageText(HTMLParser):
         self.count: dict[str, int] = {}
         self.hidden = 0
         self.flows = [Flow()]
-        self.tables: list[list[list[str]]] = []
+        self.tables: list[list[list[tuple[str, int]]]] = []
+        self.spans: list[int] = []
         self.lists: list[int | None] = []
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -137,6 +166,7 @@ class PageText(HTMLParser):
             if not self.tables[-1]:
                 self.tables[-1].append([])
             self.flows.append(Flow())
+            self.spans.append(_span(given.get("colspan")))
         elif tag in ("ul", "ol", "menu"):
             flow.new_lines(1 if self.lists else 2)
             self.lists.append(0 if tag == "ol" else None)
@@ -155,10 +185,10 @@ class PageText(HTMLParser):
 
     def _finish(self, tag: str) -> None:
         if tag in CELL and self.tables and len(self.flows) > 1:
-            self.tables[-1][-1].append(self.flows.pop().text())
+            self.tables[-1][-1].append((self.flows.pop().text(), self.spans.pop()))
         elif tag == "table" and self.tables:
             rows = [row for row in self.tables.pop() if row]
-            if any(map(any, rows)):
+            if any(text for row in rows for text, _ in row):
                 self.flows[-1].add(aligned(rows))
             self.flows[-1].new_lines(2)
         elif tag in ("ul", "ol", "menu"):

@@ -2,7 +2,9 @@
 
 A listed rule names a host and the start of a path; the longest rule that fits
 decides. The labelled pages that the list does not cover are examples from which
-FP-growth mines the combinations of URL tokens that go with a verdict. Those with
+FP-growth mines the combinations of URL tokens that go with a verdict. Tokens that
+stand on the same pages, such as the levels of one deep folder, say the same, so they
+are mined as one item. Combinations with
 enough examples and confidence judge the other pages that the list leaves open. An
 inverted index finds the combinations of a page: each stands under its rarest
 token, so a page meets few candidates, which are then compared in full.
@@ -58,6 +60,18 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, segments), lambda x: ~x.endswith(":")))
 
 
+def token_items(labelled: DataFrame, min_pages: int) -> DataFrame:
+    """(token, item) for each token on ``min_pages`` labelled pages; tokens on exactly the same pages share an item.
+
+    Page sets are compared by their size and two sums of hashes.
+    """
+    tokens = labelled.select("page_id", F.explode("tokens").alias("token"))
+    sums = [F.sum(F.xxhash64(F.lit(side), "page_id").cast("decimal(20,0)")).alias(f"sum_{side}") for side in "ab"]
+    sets = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("n"), *sums).filter(F.col("n") >= min_pages)
+    same = ["n", "sum_a", "sum_b"]
+    return sets.join(sets.groupBy(*same).agg(F.min("token").alias("item")), same).select("token", "item")
+
+
 def mine_rules(labelled: DataFrame, min_pages: int, min_confidence: float) -> DataFrame:
     """Association rules (tokens, verdict, confidence) that ``min_pages`` rows of tokens and verdict bear out."""
     mark = "verdict:"
@@ -74,6 +88,13 @@ def mine_rules(labelled: DataFrame, min_pages: int, min_confidence: float) -> Da
     )
 
 
+def _items(pages: DataFrame, names: DataFrame) -> DataFrame:
+    """The pages with ``tokens`` replaced by their items; pages without any are left out."""
+    others = [c for c in pages.columns if c in ("page_id", "verdict")]
+    named = pages.select(*others, F.explode("tokens").alias("token")).join(names, "token")
+    return named.groupBy(*others).agg(F.collect_set("item").alias("tokens"))
+
+
 def mined_verdicts(pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Per page_id the verdict of its most confident rule; longer combinations win ties, then ``allow``."""
     tokens = pages.select("page_id", "tokens", F.explode("tokens").alias("token"))
@@ -117,13 +138,14 @@ def filter_urls(
     labelled = (
         parts.filter("listed IS NULL")
         .join(known, F.col("page_id") == F.col("known_id"))
-        .select("tokens", F.col("known").alias("verdict"))
+        .select("page_id", "tokens", F.col("known").alias("verdict"))
     )
     labelled = materialise(labelled, "labelled-urls")
     result = parts.select("page_id", "host", "path", F.col("listed.rule").alias("rule"), "listed")
     if labelled.isEmpty():
         return result.withColumn("verdict", F.coalesce("listed.verdict", F.lit("allow"))).drop("listed")
-    mined = mined_verdicts(parts.filter("listed IS NULL"), mine_rules(labelled, min_pages, min_confidence))
+    names = materialise(token_items(labelled, min_pages), "url-items")
+    mined = mined_verdicts(_items(parts.filter("listed IS NULL"), names), mine_rules(_items(labelled, names), min_pages, min_confidence))
     verdict = F.coalesce("listed.verdict", "mined", F.lit("allow"))
     return (
         result.join(mined, F.col("page_id") == F.col("judged_id"), "left")

@@ -45,3 +45,12 @@ def test_a_small_host_is_learnt_among_many_pages(spark):
         "listed.net": "block",
         "good.example": "allow",
     }
+
+
+def test_deep_folders_are_mined_as_one(spark):
+    folder = "/".join(f"level{i}" for i in range(30))
+    rows = [(i, f"http://deep.example/{folder}/{i}" if i < 60 else f"http://flat.example/{i}") for i in range(120)]
+    pages = spark.createDataFrame(rows + [(500, "http://other.example/level7/x")], "page_id long, url string")
+    labels = spark.createDataFrame([(i, "block" if i < 60 else "allow") for i in range(0, 120, 2)], "page_id long, verdict string")
+    got = {r.page_id: r.verdict for r in filter_urls(pages, labels).collect()}
+    assert got == {i: "block" if i < 60 or i == 500 else "allow" for i in got} and len(got) == 121
