@@ -2,14 +2,14 @@
 
 One logistic regression sees what the text is like, another what is known about
 the document: source, language, stated length. Both start from the labelled
-documents. In every round each view labels the unlabelled documents of a pool
-that it is sure about, and the other view learns from them. A last regression on
+documents. In every round each view judges all unlabelled documents, and the other
+view learns from those that it is sure about. A last regression on
 labelled documents that neither view was trained on weighs and calibrates the
 two, and its probability scores all documents.
 
-The text is read once, to measure it. Training takes at most ``MAX_LABELLED``
-labelled and ``MAX_POOL`` unlabelled rows of measures, picked by a hash of the
-document's id; scoring covers every document.
+The text is read once, to measure it. A fit takes at most ``MAX_LABELLED`` labelled
+documents, picked by a hash of the id, and about ``MAX_TAUGHT`` that the other view
+labelled, as many from each source; judging and scoring cover every document.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from seasonflow.llm.tables import materialise, read_table
 from seasonflow.llm.words import text_words
 
-MAX_LABELLED, MAX_POOL = 20_000, 20_000
+MAX_LABELLED, MAX_TAUGHT = 20_000, 20_000
 ROUNDS = 2
-#: A view labels a pool document only if it is at least this sure.
+#: A view labels a document only if it is at least this sure.
 SURE = 0.97
 #: Share of the labelled documents, in tenths, that only the last regression sees.
 HELD_OUT_TENTHS = 3
@@ -85,17 +85,27 @@ def _scored(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     return model.transform(rows).withColumn(name, odds).drop("features", "raw", "sure", "prediction")
 
 
-def co_train(labelled: DataFrame, pool: DataFrame, rounds: int) -> tuple[PipelineModel, PipelineModel]:
-    """The text view and the page view after the given rounds of teaching each other."""
-    text, page = _view("text").fit(labelled), _view("page").fit(labelled)
+def _spread(rows: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows, an equal number from each source; a source with fewer gives all it has."""
+    counts = rows.groupBy("source").agg(F.count(F.lit(1)).alias("of_source"))
+    each = most / max(1, counts.count())
+    draw = F.pmod(F.xxhash64(F.lit("taught"), "doc_id"), F.lit(1 << 40)) / (1 << 40)
+    return rows.join(counts, "source").filter(draw * F.col("of_source") < each).select(rows.columns)
+
+
+def co_train(labelled: DataFrame, others: DataFrame, rounds: int) -> tuple[PipelineModel, PipelineModel]:
+    """The text view and the page view after the given rounds of teaching each other about the ``others``."""
     bar = F.log(F.lit(SURE / (1 - SURE)))
+
+    def taught_by(view: PipelineModel) -> DataFrame:
+        sure = _scored(view, others, "odds").filter(F.abs("odds") >= bar)
+        sure = sure.withColumn("label", (F.col("odds") > 0).cast("double")).select(labelled.columns)
+        return labelled.unionByName(materialise(_spread(sure, MAX_TAUGHT), "taught-documents"))
+
+    text, page = _view("text").fit(labelled), _view("page").fit(labelled)
     for _ in range(rounds):
-        judged = _scored(page, _scored(text, pool, "text_odds"), "page_odds").persist()
-        taught = lambda odds: labelled.unionByName(
-            judged.filter(F.abs(odds) >= bar).withColumn("label", (F.col(odds) > 0).cast("double")).select(labelled.columns)
-        )
-        text, page = _view("text").fit(taught("page_odds")), _view("page").fit(taught("text_odds"))
-        judged.unpersist()
+        by_text, by_page = taught_by(text), taught_by(page)
+        text, page = _view("text").fit(by_page), _view("page").fit(by_text)
     return text, page
 
 
@@ -111,12 +121,12 @@ def classify(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> Data
     joined = rows.join(known, "doc_id", "left")
     picked = lambda wanted, most: wanted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     labelled = materialise(picked(joined.filter("label IN (0, 1)"), MAX_LABELLED), "labelled-measures")
-    pool = materialise(picked(joined.filter("label IS NULL").drop("label"), MAX_POOL), "pool-measures")
+    others = joined.filter("label IS NULL").drop("label")
     held_out = F.pmod(F.xxhash64(F.lit("held out"), "doc_id"), F.lit(10)) < HELD_OUT_TENTHS
     folds = labelled.groupBy(held_out).agg(F.countDistinct("label").alias("kinds")).filter("kinds = 2").count()
     if folds < 2:
         return rows.select("doc_id", F.lit(None).cast("double").alias("quality"), F.lit(True).alias("kept"))
-    text, page = co_train(labelled.filter(~held_out), pool, ROUNDS)
+    text, page = co_train(labelled.filter(~held_out), others, ROUNDS)
     both = lambda df: _scored(page, _scored(text, df, "text_odds"), "page_odds")
     gather = VectorAssembler(inputCols=["text_odds", "page_odds"], outputCol="features")
     weigh = LogisticRegression(regParam=0.001, maxIter=40).fit(gather.transform(both(labelled.filter(held_out))))
@@ -126,7 +136,10 @@ def classify(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> Data
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that the classifier keeps."""
+    """The rows of ``docs`` that the classifier keeps.
+
+    If rows share an id and one of them is rejected, all are. Rows without an id stay.
+    """
     poor = classify(docs, labels).filter(~F.col("kept")).select(F.col("doc_id").alias("_poor_id")).distinct()
     return docs.join(poor, F.col("doc_id") == F.col("_poor_id"), "left_anti")
 

@@ -1,6 +1,6 @@
 import os
 
-from seasonflow.llm.quality import classify, keep_good
+from seasonflow.llm.quality import _spread, classify, keep_good
 
 
 def test_accuracy_on_documents_the_training_never_saw(spark, data_root):
@@ -21,3 +21,9 @@ def test_nothing_is_rejected_without_labels(spark, documents):
     assert [(r.quality, r.kept) for r in classify(docs, none).collect()] == [(None, True)] * 4
     assert keep_good(docs, none).count() == 4
     assert classify(docs.filter("false"), none).count() == 0
+
+
+def test_rare_sources_teach_with_all_they_have(documents):
+    rows = documents(*[(i, "x", "common" if i > 30 else "rare") for i in range(4000)])
+    got = {r.source: r["count"] for r in _spread(rows, 400).groupBy("source").count().collect()}
+    assert got["rare"] == 31 and 120 < got["common"] < 300
