@@ -1,17 +1,17 @@
 """Byte-pair encoding with a tokenization automaton, and decoding by its arc labels.
 
 The automaton reads tokens and accepts exactly the sequences that byte-pair
-merging leaves. It starts with every symbol allowed after every other. Each
-merge of u and v into w then adds a gadget: v may no longer follow u, w may
-follow whatever u may follow, and after w comes what may come after v. A gadget
-is stored as its difference from the automaton before it, so the tables stay
-as small as the list of merges.
-
-A word has a single accepted path, and so has each of its prefixes. A table of
-transitions from character to character finds the tokens that may come next; the
-longest that the automaton allows is taken first, and taken back if the word
-cannot be finished after it. The labels of the path are the word's token ids;
-decoding emits the labels' text.
+merging leaves. Its state is the last token read. It starts with every symbol
+allowed after every other. Each merge of u and v then adds a gadget that parts
+them: no token that ends in u at that moment may be followed by one that begins
+with v. Tokens are numbered so that both kinds are ranges: as states in the order
+of a tree in which each token hangs below its right part, and as input in the
+order of the tree of left parts, the youngest branches first. So the compiled
+table holds, for every state, the ranges of tokens that have no transition.
+
+A word has a single accepted path, and so has each of its beginnings. They are
+extended from left to right, and the labels of the word's path are its token
+ids; decoding emits the labels' text.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ import os
 import re
 import struct
 import unicodedata
+from array import array
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -36,7 +38,7 @@ REMEMBERED = 150_000
 #: Rows and bytes that a worker gathers before it hands them on.
 BATCH_ROWS, BATCH_BYTES = 2_000, 8_000_000
 _SPACES = regex.compile(r"\p{White_Space}+")
-#: Keys in the table of transitions: the end of a word, and the token that a path spells.
+#: Keys in the table of spellings: the end of a word, and the token that a path spells.
 END, TOKEN = "\n", ""
 #: Separators that Python splits at but Unicode does not count as white space.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -67,6 +69,57 @@ class Recent:
         return found
 
 
+def compile_merges(n_tokens: int, merges: list[tuple[int, int, int]]) -> tuple[list[array], list[int]]:
+    """The transition table of the merges (left part, right part, merged token), in their order.
+
+    Returns each token's barred ranges, as ascending starts and stops in turn, and
+    each token's number as input. y may follow x if y's number lies in none of x's ranges.
+    """
+    below_right, below_left = [1] * n_tokens, [1] * n_tokens  # sizes of the branches
+    for u, v, merged in reversed(merges):
+        below_right[v] += below_right[merged]
+        below_left[u] += below_left[merged]
+    parents_right, parents_left = {w: v for _, v, w in merges}, {w: u for u, _, w in merges}
+    state, number = _numbered(below_right, parents_right), _numbered(below_left, parents_left)
+    grown_right, grown_left = [0] * n_tokens, [0] * n_tokens  # what hangs below a token so far
+    ranges: list[list[tuple[int, int]]] = [[] for _ in range(n_tokens)]
+    for u, v, merged in merges:
+        # Of three equal tokens the first two merge, so u may not be followed by the merged one either.
+        barred = (number[v], number[v] + below_left[v] - grown_left[v])
+        grown_right[v] += below_right[merged]
+        grown_left[u] += below_left[merged]
+        for x in range(state[u], state[u] + below_right[u] - grown_right[u]):
+            ranges[x].append(barred)
+    return [_joined(ranges[x]) for x in state], number
+
+
+def _numbered(below: list[int], parents: dict[int, int]) -> list[int]:
+    """Each token's place in a tree, parents first and the youngest branches next to them.
+
+    ``parents`` lists the merged tokens from the oldest to the youngest.
+    """
+    places, free = [0] * len(below), 0
+    for token, size in enumerate(below):
+        if token not in parents:
+            places[token], free = free, free + size
+    ends = {}
+    for token, parent in parents.items():
+        end = ends.get(parent, places[parent] + below[parent])
+        places[token] = ends[parent] = end - below[token]
+    return places
+
+
+def _joined(ranges: list[tuple[int, int]]) -> array:
+    """Ranges that are apart or inside each other, without the inner ones."""
+    bounds = array("i")
+    for start, stop in sorted(ranges, key=lambda r: (r[0], -r[1])):
+        if not bounds or start > bounds[-1]:
+            bounds.extend((start, stop))
+        elif stop > bounds[-1]:
+            bounds[-1] = stop
+    return bounds
+
+
 class TokenAutomaton:
     """The automaton of a vocabulary file with word ends."""
 
@@ -81,76 +134,45 @@ class TokenAutomaton:
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
         self.symbols = byte_symbols()
-        self.born = dict.fromkeys(self.ids.values(), 0)
-        self.parts: dict[int, tuple[int, int]] = {}
-        self.apart: dict[tuple[int, int], int] = {}
-        for step, pair in enumerate(model["merges"], 1):
-            self._add_gadget(step, *(pair.split(" ") if isinstance(pair, str) else pair))
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        merges = [(self.ids[u], self.ids[v], self.ids[u + v]) for u, v in pairs]
+        self.barred, self.number = compile_merges(max(self.ids.values()) + 1, merges)
         self.table: dict = {}
         for token, i in self.ids.items():
             self._add_token(token, i)
-        self.arcs = Recent(lambda pair: self._arc(*pair, len(self.parts)))
         self.words = Recent(lambda word: self.path("".join([self.symbols[b] for b in word.encode()])))
         self.chunks = Recent(self._chunk)
 
-    def _add_gadget(self, step: int, u: str, v: str) -> None:
-        pair = (self.ids[u], self.ids[v])
-        merged = self.ids[u + v]
-        self.born[merged], self.parts[merged], self.apart[pair] = step, pair, step
-
     def _add_token(self, token: str, i: int) -> None:
-        """Enter a token's characters into the table of transitions. The end of a word reads as one more character."""
+        """Enter a token's characters into the table of spellings. The end of a word reads as one more character."""
         at = self.table
         text = token.removesuffix(self.end)
         for char in text + (END if text != token else ""):
             at = at.setdefault(char, {})
         at[TOKEN] = i
 
-    def _next_tokens(self, word: str, start: int) -> list[tuple[int, int]]:
-        """The tokens that begin at a place, from the shortest to the longest, each after its end."""
-        at, found = self.table, []
-        for stop in range(start, len(word)):
-            at = at.get(word[stop])
-            if at is None:
-                break
-            if TOKEN in at:
-                found.append((stop + 1, at[TOKEN]))
-        return found
-
-    def _arc(self, x: int, y: int, step: int) -> bool:
-        """Whether y may follow x after the given number of gadgets, looked up from the last one back."""
-        while self.apart.get((x, y), step + 1) > step:
-            born_x, born_y = self.born[x], self.born[y]
-            if not born_x and not born_y:
-                return True
-            step = max(born_x, born_y) - 1
-            if born_x > born_y:
-                x = self.parts[x][1]
-            elif born_y > born_x:
-                if self.parts[y] == (x, x):  # of three equal tokens the first two merge
-                    return False
-                y = self.parts[y][0]
-            else:
-                x, y = self.parts[x][1], self.parts[y][0]
-        return False
-
     def path(self, word: str) -> list[int]:
         """The token ids of a word in byte symbols."""
         word += END
-        ids: list[int] = []
-        choices = [self._next_tokens(word, 0)]
-        while choices[-1] or len(choices) > 1:
-            if not choices[-1]:
-                choices.pop()
-                ids.pop()
-                continue
-            stop, token = choices[-1].pop()
-            if not ids or self.arcs[ids[-1], token]:
-                ids.append(token)
-                if stop == len(word):
+        size, number = len(word), self.number
+        reached: list[tuple[int, int] | None] = [None] * (size + 1)  # last token and its start, by end
+        for start in range(size):
+            barred = self.barred[reached[start][0]] if start else ()
+            at = self.table
+            for stop in range(start, size):
+                at = at.get(word[stop])
+                if at is None:
                     break
-                choices.append(self._next_tokens(word, stop))
-        return ids
+                token = at.get(TOKEN)
+                if token is not None and bisect_right(barred, number[token]) % 2 == 0:
+                    reached[stop + 1] = (token, start)
+            if reached[size]:
+                break
+        ids, stop = [], size
+        while stop:
+            token, stop = reached[stop]
+            ids.append(token)
+        return ids[::-1]
 
     def _chunk(self, chunk: str) -> tuple[bytes, str]:
         """The packed ids and the decoded text of a stretch without white space."""

@@ -1,11 +1,12 @@
 import os
 import random
 import struct
+from bisect import bisect_right
 
 import pytest
 from tokenizers import Tokenizer
 
-from seasonflow.llm.bpe import TokenAutomaton, encode_documents
+from seasonflow.llm.bpe import TokenAutomaton, compile_merges, encode_documents
 
 ODD = ["a", "aa", "A", " ", "\t", "\x1c", "\x85", "é", "é", "Σ", "İ", "<|endoftext|>", "'s", "'S", "1", "½", "!", "!!"]
 ODD += ["🙂", "日本", "ß", "\xa0", "\0", "'", "ing", "the", "_", "́", "<|startoftext|>"]
@@ -32,6 +33,38 @@ def test_automaton_encodes_like_the_library(vocabulary):
         assert automaton.decode(ids) == decoded
 
 
+def merged(text, merges):
+    """Byte-pair merging as it is defined: each merge in turn, from left to right."""
+    tokens = list(text)
+    for u, v in merges:
+        out = []
+        for token in tokens:
+            if out and (out[-1], token) == (u, v):
+                out[-1] = u + v + "|"  # closed, so that it takes no part in this merge again
+            else:
+                out.append(token)
+        tokens = [token.rstrip("|") for token in out]
+    return tokens
+
+
+def test_transitions_are_the_pairs_that_merging_leaves():
+    rnd = random.Random(5)
+    for _ in range(200):
+        tokens, merges = ["a", "b", "c"], []
+        while len(merges) < 12:
+            u, v = rnd.choice(tokens), rnd.choice(tokens)
+            # As in training: a new token, from parts that stand side by side after all earlier merges.
+            if u + v not in tokens and merged(u + v, merges) == [u, v]:
+                tokens.append(u + v)
+                merges.append((u, v))
+        ids = {token: i for i, token in enumerate(tokens)}
+        barred, number = compile_merges(len(ids), [(ids[u], ids[v], ids[u + v]) for u, v in merges])
+        for x in tokens:
+            for y in tokens:
+                follows = bisect_right(barred[ids[x]], number[ids[y]]) % 2 == 0
+                assert follows == (merged(x + y, merges) == [x, y]), (merges, x, y)
+
+
 def test_documents(documents, vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary)
     texts = {1: "Two words", 2: None, 3: "", 4: "long " * 30_000, 5: " \n"}
