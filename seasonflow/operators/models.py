@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonflow.functions.expressions import engaged, finished, int_text, is_finite
-from seasonflow.operators.audience import window_starters
+from seasonflow.operators.audience import WINDOW, window_starters, windowed
 from seasonflow.params import RunParams
 from seasonflow.sources.scratch import materialise
 
@@ -137,27 +137,87 @@ def starters_forecast(facts: DataFrame, p: RunParams) -> DataFrame:
     sum(starters at 91) / sum(starters at d); an in-progress season's forecast
     is its latest starters times the factor of its latest window.
     """
-    s = window_starters(facts, p.min_threshold_mins)
-    latest = s.groupBy(*SEASON).agg(F.max("days_since_premiere").alias("days_since_premiere"))
+    return _grown_to_final(window_starters(facts, p.min_threshold_mins), []).select(
+        *SEASON,
+        F.col("days_since_premiere").alias("latest_days_since_premiere"),
+        F.col("starters").alias("latest_starters"),
+        "development_factor",
+        F.round(F.col("starters") * F.col("development_factor")).cast("bigint").alias("forecast_final_starters"),
+        F.coalesce("seasons_used", F.lit(0)).cast("bigint").alias("seasons_used"),
+    )
+
+
+def _grown_to_final(s: DataFrame, state: list[str]) -> DataFrame:
+    """The latest window of each season in progress with its development factor, for each ``state`` of knowledge."""
+    latest = s.groupBy(*state, *SEASON).agg(F.max("days_since_premiere").alias("days_since_premiere"))
     final = s.filter(F.col("days_since_premiere") == FINAL_WINDOW_DAYS).select(
-        *SEASON, F.col("starters").alias("final_starters")
+        *state, *SEASON, F.col("starters").alias("final_starters")
     )
     factors = (
-        s.join(final, SEASON)
-        .groupBy("days_since_premiere")
+        s.join(final, state + SEASON)
+        .groupBy(*state, "days_since_premiere")
         .agg(
             F.try_divide(F.sum("final_starters"), F.sum("starters")).alias("development_factor"),
             F.count(F.lit(1)).alias("seasons_used"),
         )
     )
-    current = s.join(latest, SEASON + ["days_since_premiere"], "left_semi").filter(
+    current = s.join(latest, [*state, *SEASON, "days_since_premiere"], "left_semi").filter(
         F.col("days_since_premiere") < FINAL_WINDOW_DAYS
     )
-    return current.join(factors, "days_since_premiere", "left").select(
+    return current.join(factors, [*state, "days_since_premiere"], "left")
+
+
+def starters_as_known(facts: DataFrame, runs: DataFrame, min_mins: int) -> DataFrame:
+    """Starters per season window as each run could count them, and as the whole table has them (``run_id`` NULL).
+
+    A viewer counts from the first run on that found an engaged view landed. So
+    the facts are read and shuffled once, however many runs there are.
+    """
+    whole = runs.sparkSession.createDataFrame([(None, None)], runs.select("run_id", "requested_at").schema)
+    order = Window.orderBy(F.asc_nulls_last("requested_at"), "run_id")
+    looks = runs.select("run_id", "requested_at").distinct().unionByName(whole)
+    looks = looks.withColumn("look", F.row_number().over(order)).withColumn("previous", F.lag("requested_at").over(order))
+    looks = materialise(looks, "looks-at-facts")
+    landed_between = (F.col("previous").isNull() | (F.col("loaded_at") > F.col("previous"))) & (
+        F.col("requested_at").isNull() | (F.col("loaded_at") <= F.col("requested_at"))
+    )
+    viewers = (
+        windowed(facts)
+        .join(looks.drop("run_id"), landed_between)
+        .groupBy(*WINDOW, "user_id")
+        .agg(F.min("look").alias("seen"), F.min(F.when(engaged(min_mins), F.col("look"))).alias("started"))
+    )
+    # The window itself is known once any of its rows is, with or without a starter.
+    events = F.array(
+        F.struct(F.col("seen").alias("since"), F.lit(0).alias("viewers")),
+        F.struct(F.col("started").alias("since"), F.lit(1).alias("viewers")),
+    )
+    new = viewers.select(*WINDOW, F.inline(events)).dropna(subset="since").groupBy(*WINDOW, "since").agg(F.sum("viewers").alias("new"))
+    known = new.join(looks.select("run_id", "look"), F.col("since") <= F.col("look"))
+    return known.groupBy("run_id", *WINDOW).agg(F.sum("new").alias("starters"))
+
+
+def starters_forecast_backtest(facts: DataFrame, runs: DataFrame, p: RunParams) -> DataFrame:
+    """The week-13 forecasts that each run would have made, beside the starters that came.
+
+    A run knows only the facts landed when it was requested; its forecast of a
+    season, and the growth of others that it rests on, come from these alone. Only
+    seasons that have reached week 13 by now are listed. The forecast is NULL if no
+    completed season showed the growth from that window on.
+    """
+    known = materialise(starters_as_known(facts, runs, p.min_threshold_mins), "starters-as-known")
+    actual = known.filter(F.col("run_id").isNull() & (F.col("days_since_premiere") == FINAL_WINDOW_DAYS))
+    forecasts = _grown_to_final(known.filter("run_id is not null"), ["run_id"]).select(
+        "run_id",
         *SEASON,
-        F.col("days_since_premiere").alias("latest_days_since_premiere"),
-        F.col("starters").alias("latest_starters"),
-        "development_factor",
-        F.round(F.col("starters") * F.col("development_factor")).cast("bigint").alias("forecast_final_starters"),
-        F.coalesce("seasons_used", F.lit(0)).cast("bigint").alias("seasons_used"),
+        F.floor(F.col("days_since_premiere") / 7).alias("weeks_observed"),
+        (F.col("starters") * F.col("development_factor")).alias("starters_forecast"),
+    )
+    return forecasts.join(actual.select(*SEASON, F.col("starters").alias("starters_actual")), SEASON).select(
+        "run_id",
+        *SEASON,
+        "weeks_observed",
+        "starters_forecast",
+        "starters_actual",
+        (F.try_divide("starters_forecast", "starters_actual") - 1).alias("relative_error"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seasonflow.operators import activity, reach, season_records, summary
+from seasonflow.operators import activity, models, reach, season_records, summary
 from seasonflow.operators.replay import replay_refreshes
 from seasonflow.params import RunParams
 from seasonflow.plans.quality import publish
@@ -81,6 +81,12 @@ def completion_time_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.completion_time_curve(read_viewing_facts(spark, data_dir), RunParams())
 
 
+def starters_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far off the week-13 forecast was, repeated as of every scheduled refresh."""
+    runs = read_refresh_runs(spark, data_dir).filter("trigger = 'scheduled'")
+    return models.starters_forecast_backtest(read_viewing_facts(spark, data_dir), runs, RunParams())
+
+
 def executive_audience_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewers, starts and completions for every combination of segments, with all subtotals."""
     return summary.executive_audience_summary(read_viewing_facts(spark, data_dir), RunParams())

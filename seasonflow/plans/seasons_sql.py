@@ -218,3 +218,31 @@ totals AS (SELECT season_display_title, COUNT(DISTINCT user_id) AS season_viewer
 SELECT season_display_title, platform_group, season_viewers, COUNT(*) AS platform_viewers,
        COUNT(*) FILTER (platforms > 1) AS also_elsewhere, COUNT(*) FILTER (platforms = 1) AS only_here
 FROM spread JOIN totals USING (season_display_title) GROUP BY ALL"""
+
+STARTERS_FORECAST_BACKTEST_SQL = f"""
+WITH runs AS (
+  SELECT DISTINCT run_id, requested_at FROM refresh_runs WHERE trigger = 'scheduled'
+  UNION ALL SELECT NULL, TIMESTAMP '9999-01-01'
+),
+known AS (
+  SELECT run_id, {_WINDOW}, COUNT(DISTINCT user_id) FILTER ({_ENG}) AS starters
+  FROM viewing_facts JOIN runs ON loaded_at <= requested_at WHERE {_W} GROUP BY ALL
+),
+final AS (SELECT run_id, {_SEASON}, starters AS came FROM known WHERE days_since_premiere = 91),
+growth AS (
+  SELECT run_id, days_since_premiere, SUM(came) / NULLIF(SUM(starters), 0) AS factor
+  FROM known JOIN final USING (run_id, {_SEASON}) GROUP BY ALL
+),
+latest AS (
+  SELECT * FROM known WHERE run_id IS NOT NULL
+  QUALIFY days_since_premiere = MAX(days_since_premiere) OVER (PARTITION BY run_id, {_SEASON})
+)
+SELECT l.run_id, l.season_display_title, l.series_premiere_dt, l.days_since_premiere // 7 AS weeks_observed,
+       l.starters * g.factor AS starters_forecast, f.came AS starters_actual,
+       l.starters * g.factor / NULLIF(f.came, 0) - 1 AS relative_error
+FROM latest l
+JOIN final f ON f.run_id IS NULL AND f.season_display_title = l.season_display_title
+  AND f.series_premiere_dt = l.series_premiere_dt
+LEFT JOIN growth g ON g.run_id = l.run_id AND g.days_since_premiere = l.days_since_premiere
+WHERE l.days_since_premiere < 91
+"""

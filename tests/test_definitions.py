@@ -2,17 +2,19 @@
 
 import datetime as dt
 import os
+import random
 
 import by_hand
 import pytest
-from builders import frame, movie_g2, weekly_g1
+from builders import fact, frame, movie_g2, weekly_g1
 from oracle import normalized
+from pyspark.sql import functions as F
 
-from seasonflow.operators import engagement, funnel, models, quality
+from seasonflow.operators import audience, engagement, funnel, models, quality
 from seasonflow.params import RunParams
 from seasonflow.plans import completion
 from seasonflow.plans.publishing import restatement_audit
-from seasonflow.sources.tables import FACT_NAMES, latest_scheduled_params, read_viewing_facts
+from seasonflow.sources.tables import FACT_NAMES, REFRESH_RUNS_SCHEMA, latest_scheduled_params, read_viewing_facts
 
 P = RunParams(run_date=dt.date(2024, 2, 1))
 
@@ -93,8 +95,6 @@ def _season(title, starters):
 
 
 def test_starters_forecast(spark):
-    from builders import fact
-
     seasons = _season("DONE A", {7: 10, 14: 20, 91: 40}) + _season("DONE B", {7: 10, 14: 20, 91: 20})
     rows = [fact(**r) for r in seasons + _season("NEW", {7: 6, 14: 8})]
     (new,) = models.starters_forecast(frame(spark, rows), P).collect()
@@ -105,9 +105,41 @@ def test_starters_forecast(spark):
     assert new.forecast_final_starters is None
 
 
-def test_features_ignore_later_windows(spark, data_root):
-    from pyspark.sql import functions as F
+def test_backtest_equals_forecasting_from_the_facts_landed_by_each_run(spark):
+    """Random made-up seasons, whose windows land late, twice or without a starter."""
+    rnd, start = random.Random(4), dt.datetime(2024, 1, 1)
+    rows = []
+    for season in range(8):
+        for days in (7, 14, 91) if season else (7, 91):
+            for user in range(rnd.randint(1, 6)):
+                view = {"season_display_title": f"S{season}", "user_id": user, "days_since_premiere": days}
+                for _ in range(rnd.randint(1, 3)):
+                    landed = start + dt.timedelta(days=season * 9 + days + rnd.randint(0, 9))
+                    rows.append(fact(**view, episode_watch_minutes=rnd.choice([0.0, 9.0, None]), loaded_at=landed))
+    rows += rows[:5] + [fact(season_display_title=None, user_id=1), fact(season_display_title="NEW", user_id=1, episode_watch_minutes=9.0)]
+    facts = frame(spark, rows)
+    requested = [rows[20][-1]]  # a run at the very moment of a landing still sees it
+    requested += [start + dt.timedelta(days=n) for n in (0, 40, 100, 120, 120, 140, 900)]
+    runs = [(i, t.date(), 90, 2, 75, "P", "scheduled", t) for i, t in enumerate(requested)]
+    got = models.starters_forecast_backtest(facts, spark.createDataFrame(runs, REFRESH_RUNS_SCHEMA), P).collect()
+
+    actual = {
+        r.season_display_title: r.starters
+        for r in audience.window_starters(facts, P.min_threshold_mins).filter("days_since_premiere = 91").collect()
+    }
+    expected = {}
+    for i, t in enumerate(requested):
+        for r in models.starters_forecast(facts.filter(F.col("loaded_at") <= F.lit(t)), P).collect():
+            if (title := r.season_display_title) in actual:
+                forecast = None if r.development_factor is None else r.latest_starters * r.development_factor
+                error = None if forecast is None or not actual[title] else forecast / actual[title] - 1
+                expected[i, title] = (r.latest_days_since_premiere // 7, forecast, actual[title], error)
+    assert {(r.run_id, r.season_display_title): tuple(r)[3:] for r in got} == expected
+    assert len(got) == len(expected) > 10
+    assert any(v[1] for v in expected.values()) and any(v[1] is None for v in expected.values())
 
+
+def test_features_ignore_later_windows(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     facts, p = read_viewing_facts(spark, folder), latest_scheduled_params(spark, folder)
     later = F.col("days_since_premiere") > models.FEATURE_WINDOW_DAYS
