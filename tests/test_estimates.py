@@ -69,4 +69,4 @@ def test_forecast_is_at_least_latest(spark, data_root):
     for r in rows:
         assert r["latest_days_since_premiere"] < 91
         if r["development_factor"] is not None:
-            assert r["forecast_final_starters"] >= 0
+            assert r["forecast_final_starters"] >= r["latest_starters"]  # windows are cumulative
