@@ -14,6 +14,7 @@ from seasonflow.functions.expressions import engaged, int_text, safe_ratio
 from seasonflow.operators.audience import SEASON, WINDOW, windowed
 from seasonflow.operators.engagement import normalized_episode_date, recent_premieres
 from seasonflow.params import RunParams
+from seasonflow.sources.scratch import deal
 
 #: More minutes than a day has, or than three full views of the episode, are errors.
 DAY_MINUTES, FULL_VIEWS = 1440, 3
@@ -38,7 +39,7 @@ def weekly_active_viewers(facts: DataFrame, p: RunParams) -> DataFrame:
     view = [*SEASON, "user_id", "episode_number", "platform_group", "plan_tier"]
     # Dealt by season and viewer once; all steps up to the counts need no other order.
     dealt = rows.select(*view, "days_since_premiere", plausible_minutes().alias("minutes")).filter("minutes IS NOT NULL")
-    dealt = dealt.repartition(*SEASON, "user_id").groupBy(*view, "days_since_premiere").agg(F.max("minutes").alias("minutes"))
+    dealt = deal(dealt, *SEASON, "user_id").groupBy(*view, "days_since_premiere").agg(F.max("minutes").alias("minutes"))
     before = Window.partitionBy(*view).orderBy("days_since_premiere").rowsBetween(Window.unboundedPreceding, -1)
     gain = F.greatest(F.col("minutes") - F.coalesce(F.max("minutes").over(before), F.lit(0.0)), F.lit(0.0))
     gains = dealt.withColumn("gain", gain)
