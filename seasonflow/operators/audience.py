@@ -15,6 +15,7 @@ from seasonflow.functions.expressions import engaged, finished, int_text, is_fin
 from seasonflow.operators.catalog import season_thresholds_end
 from seasonflow.operators.engagement import recent_premieres
 from seasonflow.params import RunParams
+from seasonflow.sources.scratch import deal
 
 WINDOW = ["season_display_title", "series_premiere_dt", "days_since_premiere"]
 SEASON = ["season_display_title", "series_premiere_dt"]
@@ -222,9 +223,9 @@ def _season_intended(rows: DataFrame) -> DataFrame:
 def finishers_by_window(facts: DataFrame, p: RunParams) -> DataFrame:
     """Viewers who engaged with every intended episode, per season window, and first-time finishers."""
     rows = windowed(facts).filter(int_text("episodes_intended_total") > F.lit(1))
-    per_user = rows.groupBy(*WINDOW, "user_id").agg(
-        F.count_distinct(F.when(engaged(p.min_threshold_mins), int_text("episode_number"))).alias("eps")
-    )
+    episode = F.when(engaged(p.min_threshold_mins), int_text("episode_number")).alias("episode")
+    views = deal(rows.select(*WINDOW, "user_id", episode), *SEASON, "user_id")
+    per_user = views.groupBy(*WINDOW, "user_id").agg(F.count_distinct("episode").alias("eps"))
     per_user = per_user.join(_season_intended(rows), SEASON).withColumn(
         "done", F.col("eps") >= F.col("intended")
     )
