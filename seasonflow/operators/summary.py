@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from seasonflow.functions.expressions import engaged, int_text
 from seasonflow.operators.audience import SEASON, windowed
 from seasonflow.params import RunParams
-from seasonflow.sources.scratch import materialise
+from seasonflow.sources.scratch import deal, materialise
 
 SEGMENTS = ["is_original", "genre", "platform_group", "plan_tier"]
 
@@ -25,10 +25,17 @@ def season_segments(facts: DataFrame, p: RunParams) -> DataFrame:
     watched = engaged(p.min_threshold_mins)
     intended = int_text("episodes_intended_total")
     key = [*SEASON, "user_id", *SEGMENTS]
-    windows = windowed(facts).groupBy(*key, "days_since_premiere").agg(
-        F.bool_or(watched & F.coalesce(intended > 1, F.lit(False))).alias("started"),
-        F.sort_array(F.collect_set(F.when(watched, int_text("episode_number")))).alias("episodes"),
-        F.max(intended).alias("intended"),
+    views = windowed(facts).select(
+        *key,
+        "days_since_premiere",
+        (watched & F.coalesce(intended > 1, F.lit(False))).alias("started"),
+        F.when(watched, int_text("episode_number")).alias("episode"),
+        intended.alias("intended"),
+    )
+    windows = deal(views, *SEASON, "user_id").groupBy(*key, "days_since_premiere").agg(
+        F.bool_or("started").alias("started"),
+        F.sort_array(F.collect_set("episode")).alias("episodes"),
+        F.max("intended").alias("intended"),
     )
     return windows.groupBy(*key).agg(
         F.bool_or("started").alias("started"),
@@ -54,7 +61,7 @@ def executive_audience_summary(facts: DataFrame, p: RunParams) -> DataFrame:
     """
     segments = materialise(season_segments(facts, p), "season-segments")
     latest = segments.groupBy(*SEASON).agg(F.max("last.days").alias("latest"), F.max("intended").alias("planned"))
-    dealt = segments.join(latest, SEASON).repartition("user_id")
+    dealt = deal(segments.join(latest, SEASON), "user_id", copies=2 ** len(SEGMENTS))
     in_latest = F.when(F.col("last.days") == F.col("latest"), F.col("last.episodes"))
     completed = F.size(F.array_distinct(F.flatten(F.collect_list(in_latest)))) >= F.max("planned")
     segment = F.struct(*SEGMENTS)
