@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,24 +23,71 @@ def _watched(facts: DataFrame, p: RunParams) -> DataFrame:
 BUNDLE_PERCENT = 90
 
 
+#: So many of the best seasons are compared at a time, if the sets of seasons that they share are not more than this.
+CANDIDATES, SHARED_SETS = 1024, 200_000
+
+
+def _next_picks(best: list[tuple[str, int]], shared: list[tuple[list[str], int]], other: tuple[str, int] | None) -> list[tuple[str, int]]:
+    """The next picks with their new viewers, as far as they are certain.
+
+    ``best`` holds seasons with their new viewers, ``shared`` the viewers of several
+    of them. The best of all ``other`` seasons can only lose viewers, so a pick that
+    is ahead of it is ahead of them all.
+    """
+    fresh, sets_of = dict(best), defaultdict(list)
+    for members, viewers in shared:
+        one = [viewers, members]
+        for title in members:
+            sets_of[title].append(one)
+    queue, picks = [(-n, title) for title, n in best], []
+    heapq.heapify(queue)
+    while queue:
+        n, title = heapq.heappop(queue)
+        if -n != fresh[title]:  # it lost viewers since it was queued
+            heapq.heappush(queue, (-fresh[title], title))
+            continue
+        if other and (n, title) > (-other[1], other[0]):
+            break
+        picks.append((title, -n))
+        for one in sets_of[title]:
+            for member in one[1]:
+                fresh[member] -= one[0]
+            one[0] = 0
+    return picks
+
+
 def smallest_season_bundle(facts: DataFrame, p: RunParams, percent: int = BUNDLE_PERCENT) -> DataFrame:
     """Seasons picked one after another, each for the most viewers not reached yet, until ``percent`` % are reached.
 
     Viewers are first reduced to how many of them watched exactly the same set
-    of seasons. Each pick is one distributed count over these sets. Only the
-    picks themselves come back, so nothing here grows with the viewers.
+    of seasons. Each round counts the new viewers of every season over these sets
+    and takes as many picks as the best seasons and the viewers they share decide.
+    Only these bounded tables come back, so nothing here grows with the viewers.
     """
     spark = facts.sparkSession
     viewers = _watched(facts, p).groupBy("user_id").agg(F.sort_array(F.collect_set("season_display_title")).alias("titles"))
     sets = materialise(viewers.groupBy("titles").agg(F.count("user_id").alias("viewers")), "sets-of-seasons")
     everyone = sets.agg(F.sum("viewers")).first()[0] or 0
-    picks, reached = [], 0
+    picks, reached, open_sets, width = [], 0, sets, CANDIDATES
     while 100 * reached < percent * everyone:
-        open_sets = sets.filter(~F.arrays_overlap("titles", F.lit([t for _, t, _, _ in picks]))) if picks else sets
         fresh = open_sets.select(F.explode("titles").alias("title"), "viewers").groupBy("title").agg(F.sum("viewers").alias("n"))
-        best = fresh.orderBy(F.desc("n"), "title").first()
-        reached += best.n
-        picks.append((len(picks) + 1, best.title, best.n, reached))
+        best = [(r.title, r.n) for r in fresh.orderBy(F.desc("n"), "title").limit(width + 1).collect()]
+        while True:
+            among = [title for title, _ in best[:width]]
+            members = F.filter("titles", lambda title: title.isin(among))
+            shared = open_sets.select(members.alias("members"), "viewers").filter(F.size("members") > 1)
+            shared = shared.groupBy("members").agg(F.sum("viewers").alias("n")).limit(SHARED_SETS + 1).collect()
+            if len(shared) <= SHARED_SETS or width == 1:
+                break
+            width //= 2
+        found = _next_picks(best[:width], [(r.members, r.n) for r in shared], best[width] if len(best) > width else None)
+        for title, n in found:
+            if 100 * reached < percent * everyone:
+                reached += n
+                picks.append((len(picks) + 1, title, n, reached))
+        if 100 * reached < percent * everyone:
+            seen = [title for title, _ in found]
+            open_sets = materialise(open_sets.filter(~F.exists("titles", lambda title: title.isin(seen))), "open-sets")
     chosen = spark.createDataFrame(picks, "pick long, season_display_title string, new_viewers long, reached_viewers long")
     audiences = sets.select(F.explode("titles").alias("season_display_title"), "viewers")
     audiences = audiences.groupBy("season_display_title").agg(F.sum("viewers").alias("audience"))

@@ -50,6 +50,25 @@ def test_bundle_equals_a_plain_greedy_run(spark):
     assert reach.smallest_season_bundle(frame(spark, []), P).count() == 0
 
 
+def test_bundle_is_the_same_in_many_rounds(spark, monkeypatch):
+    rows = table(spark, views(4, 60, "ABCDEFGHIJKLMNOP"))
+    at_once = reach.smallest_season_bundle(rows, P, 100).orderBy("pick").collect()
+    for candidates, shared in ((1, 100), (3, 100), (16, 4)):
+        monkeypatch.setattr(reach, "CANDIDATES", candidates)
+        monkeypatch.setattr(reach, "SHARED_SETS", shared)
+        assert reach.smallest_season_bundle(rows, P, 100).orderBy("pick").collect() == at_once
+    assert len(at_once) > 2
+
+
+def test_bundle_takes_many_picks_in_a_round(spark):
+    rows = table(spark, [(user, f"S{user % 50}", DAY, 30.0) for user in range(200)])
+    spark.sparkContext.setJobGroup("bundle", "many picks")
+    picks = reach.smallest_season_bundle(rows, P).count()
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("bundle")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert picks == 45 and 0 < len(jobs) < 30
+
+
 def test_paths_equal_listing_every_path(spark):
     rows = views(3)
     taken = defaultdict(dict)
