@@ -32,3 +32,11 @@ def test_streams_follow_the_table(spark, tmp_path):
         assert normalized(streaming.streaming_completion_rollup(spark, data).collect()) == rollup
     landed = spark.read.option("recursiveFileLookup", "true").parquet(land_facts(spark, data))
     assert landed.count() == read_viewing_facts(spark, data).count()
+
+
+def test_a_week_lands_in_one_file(spark, tmp_path):
+    monday = dt.datetime(2024, 1, 1, 5)
+    rows = [fact(user_id=user, loaded_at=monday + dt.timedelta(days=user % 14)) for user in range(200)]
+    frame(spark, rows).write.parquet(f"{tmp_path}/data/viewing_facts.parquet")
+    landed = spark.read.option("recursiveFileLookup", "true").parquet(land_facts(spark, f"{tmp_path}/data"))
+    assert landed.count() == 200 and len(landed.inputFiles()) == 2
