@@ -19,6 +19,7 @@ from seasonflow.functions.expressions import engaged
 from seasonflow.operators.quality import missing_reason
 from seasonflow.params import RunParams
 from seasonflow.sources.files import finished_markers, read_marker, write_marker
+from seasonflow.sources.scratch import materialise
 from seasonflow.sources.tables import FACT_NAMES, FACT_SCHEMA
 
 _WINDOW = ["season_display_title", "series_premiere_dt", "days_since_premiere"]
@@ -117,8 +118,9 @@ def start_fact_dedup(
 
     Rows equal in every column but loaded_at are copies (NULL = NULL, NaN =
     NaN). Each micro-batch keeps its earliest copy per group and drops groups
-    already emitted by earlier batches. Those are recognised by 128 bits of
-    hash, so a batch reads two narrow columns of the sink and not its rows.
+    already emitted by earlier batches. Both are recognised by 128 bits of
+    hash, so a delivery that comes once is never sent between tasks. Copies share
+    their window's end, so only the history of the batch's windows is compared.
     """
     spark = stream.sparkSession
     log = BatchLog(spark, sink_root, DELIVERY_SCHEMA)
@@ -126,13 +128,21 @@ def start_fact_dedup(
     # A null leaves a hash as it is, so which columns are null is hashed as well.
     nulls = F.concat(*[F.col(c).isNull().cast("string") for c in _CONTENT])
 
+    key = ["hash_a", "hash_b"]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         if log.committed(batch_id):
             return
-        firsts = batch.groupBy(*_CONTENT).agg(F.min("loaded_at").alias("loaded_at"))
-        named = firsts.withColumns({"hash_a": F.xxhash64(hashes[0], nulls), "hash_b": F.xxhash64(hashes[1], nulls)})
-        emitted = log.read(before=batch_id).select("hash_a", "hash_b")
-        log.write(batch_id, named.join(emitted, ["hash_a", "hash_b"], "left_anti"))
+        named = batch.withColumns({"hash_a": F.xxhash64(hashes[0], nulls), "hash_b": F.xxhash64(hashes[1], nulls)})
+        ends = F.broadcast(batch.select(F.col("cohort_window_end_dt").alias("end")).distinct())
+        emitted = log.read(before=batch_id).join(ends, F.col("cohort_window_end_dt").eqNullSafe(F.col("end")), "left_semi")
+        arrived = named.select(*key, F.lit(1).alias("now"), F.lit(0).alias("before"))
+        arrived = arrived.unionByName(emitted.select(*key, F.lit(0).alias("now"), F.lit(1).alias("before")))
+        repeated = arrived.groupBy(*key).agg(F.sum("now").alias("now"), F.sum("before").alias("before")).filter("now > 0 AND now + before > 1")
+        repeated = materialise(repeated, "repeated-deliveries")
+        copies = named.join(repeated.filter("before = 0"), key, "left_semi")
+        firsts = copies.groupBy(*key, *_CONTENT).agg(F.min("loaded_at").alias("loaded_at"))
+        log.write(batch_id, named.join(repeated, key, "left_anti").unionByName(firsts))
 
     w = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
