@@ -17,7 +17,7 @@ from seasonflow.streaming import facts as streams
 from seasonflow.streaming.landing import land_facts
 
 # Bumped whenever a stream's shape changes, so saved state of an older shape is never resumed.
-STATE_VERSION = "v3"
+STATE_VERSION = "v4"
 
 
 def _await(queries) -> None:

@@ -19,7 +19,7 @@ from seasonflow.functions.expressions import engaged
 from seasonflow.operators.quality import missing_reason
 from seasonflow.params import RunParams
 from seasonflow.sources.files import finished_markers, read_marker, write_marker
-from seasonflow.sources.scratch import materialise
+from seasonflow.sources.scratch import deal, materialise
 from seasonflow.sources.tables import FACT_NAMES, FACT_SCHEMA
 
 _WINDOW = ["season_display_title", "series_premiere_dt", "days_since_premiere"]
@@ -157,72 +157,50 @@ def deduplicated_facts(spark: SparkSession, sink_root: str) -> DataFrame:
 # ------------------------------------------------------------------ window starters
 
 
+# What a batch saw of a viewer in a window.
+SEEN_SCHEMA = T.StructType(
+    [
+        T.StructField("season_display_title", T.StringType()),
+        T.StructField("series_premiere_dt", T.DateType()),
+        T.StructField("days_since_premiere", T.LongType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("engaged", T.BooleanType()),
+        T.StructField("rows_seen", T.LongType()),
+    ]
+)
+
+
 def start_window_starters(
     stream: DataFrame, p: RunParams, sink_root: str, checkpoint_dir: str, available_now: bool = True
 ) -> list[StreamingQuery]:
-    """Distinct engaged viewers and rows seen per season window, kept current.
+    """Keep the viewers of every season window, with their number of rows and whether they engaged.
 
-    Two stateful queries: a row count per window, and engaged (window, viewer)
-    pairs deduplicated in the state store then counted. No watermark is set,
-    so a late row of any age still updates its own window. Each query's small
-    per-window result is committed per batch id.
+    Each micro-batch is summed up to one row per window and viewer, and committed
+    per batch id. Nothing is held in memory between batches and no batch reads
+    earlier ones, so the stream keeps its pace however many viewers there are.
+    A late row of any age still counts in its own window.
     """
-    spark = stream.sparkSession
+    log = BatchLog(stream.sparkSession, sink_root, SEEN_SCHEMA)
     rows = stream.filter(
         F.col("season_display_title").isNotNull()
         & F.col("series_premiere_dt").isNotNull()
         & F.col("days_since_premiere").isNotNull()
-    )
-    seen = rows.groupBy(*_WINDOW).agg(F.count(F.lit(1)).alias("rows_seen"))
-    starters = (
-        rows.filter(engaged(p.min_threshold_mins))
-        .select(*_WINDOW, "user_id")
-        .dropDuplicates()
-        .groupBy(*_WINDOW)
-        .agg(F.count(F.lit(1)).alias("starters"))
-    )
-    queries = []
-    for name, df in (("rows_seen", seen), ("starters", starters)):
-        log = BatchLog(spark, f"{sink_root}/{name}", df.schema)
-
-        def handle(batch: DataFrame, batch_id: int, log=log) -> None:
-            if log.committed(batch_id):
-                # The counts are there, but the stream's own state must still move on.
-                batch.write.format("noop").mode("overwrite").save()
-            log.write(batch_id, batch.withColumn("batch", F.lit(batch_id).cast("bigint")))
-
-        log.schema = T.StructType(df.schema.fields + [T.StructField("batch", T.LongType())])
-        log.names = [f.name for f in log.schema.fields]
-        w = df.writeStream.outputMode("update").foreachBatch(handle).option(
-            "checkpointLocation", f"{checkpoint_dir}/{name}"
-        )
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-        queries.append(w.start())
-    return queries
+    ).select(*_WINDOW, "user_id", F.coalesce(engaged(p.min_threshold_mins), F.lit(False)).alias("engaged"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.groupBy(*_WINDOW, "user_id").agg(F.bool_or("engaged").alias("engaged"), F.count(F.lit(1)).alias("rows_seen"))
+        log.write(batch_id, seen)
+
+    w = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return [w.start()]
 
 
 def window_starters_result(spark: SparkSession, sink_root: str) -> DataFrame:
-    """The current per-window result: each window's most recent update from each query."""
-
-    def latest(name: str, value: str) -> DataFrame:
-        schema = T.StructType(
-            [
-                T.StructField("season_display_title", T.StringType()),
-                T.StructField("series_premiere_dt", T.DateType()),
-                T.StructField("days_since_premiere", T.LongType()),
-                T.StructField(value, T.LongType()),
-                T.StructField("batch", T.LongType()),
-            ]
-        )
-        upd = BatchLog(spark, f"{sink_root}/{name}", schema).read()
-        last = upd.groupBy(*_WINDOW).agg(F.max_by(value, "batch").alias(value))
-        return last
-
-    seen = latest("rows_seen", "rows_seen")
-    starters = latest("starters", "starters")
-    return seen.join(starters, _WINDOW, "left").select(
-        *_WINDOW, F.coalesce("starters", F.lit(0)).cast("bigint").alias("starters"), "rows_seen"
-    )
+    """The current result per window: a viewer whom several batches saw is counted once."""
+    seen = deal(BatchLog(spark, sink_root, SEEN_SCHEMA).read(), *_WINDOW, "user_id")
+    viewers = seen.groupBy(*_WINDOW, "user_id").agg(F.bool_or("engaged").alias("engaged"), F.sum("rows_seen").alias("rows_seen"))
+    return viewers.groupBy(*_WINDOW).agg(F.count_if("engaged").alias("starters"), F.sum("rows_seen").alias("rows_seen"))
 
 
 # ------------------------------------------------------------------ rollup

@@ -81,3 +81,14 @@ def test_stops_at_any_point(spark, landing, tmp_path, monkeypatch, start):
     assert streams.write_marker is mark
     assert _run(spark, landing, start, root) == undisturbed
     assert _run(spark, landing, start, root) == undisturbed
+
+
+def test_starters_hold_nothing_between_batches(spark, landing, tmp_path):
+    """Viewers that were counted lie in files, not in the memory of the stream, which would grow with them."""
+    queries = streams.start_window_starters(streams.read_fact_stream(spark, landing), P, f"{tmp_path}/sink", f"{tmp_path}/state")
+    for query in queries:
+        query.awaitTermination()
+    assert len(queries) == 1 and not queries[0].lastProgress["stateOperators"]
+    # Some rows are delivered in both batches: each counts as a row, its viewer once.
+    seen = {r.season_display_title: (r.starters, r.rows_seen) for r in streams.window_starters_result(spark, f"{tmp_path}/sink").collect()}
+    assert seen == {"G1 S1": (4, len(weekly_g1()) + 4), "G2": (2, 3)}
