@@ -3,11 +3,16 @@
 import datetime as dt
 
 from builders import frame, weekly_g1
+from oracle import normalized
 
+from seasonflow.operators import engagement
 from seasonflow.operators.engagement import viewer_summaries
+from seasonflow.operators.funnel import completion_counts
 from seasonflow.params import RunParams
 from seasonflow.sources import scratch
 
+P = RunParams(run_date=dt.date(2024, 2, 1))
+
 
 def test_tasks_grow_with_the_rows(spark, monkeypatch):
     assert scratch.deal(spark.range(10), "id").rdd.getNumPartitions() == 1
@@ -21,3 +26,16 @@ def test_viewer_summaries_are_dealt_by_rows(spark, monkeypatch):
     monkeypatch.setattr(scratch, "ROWS_PER_TASK", 1)
     summaries = viewer_summaries(frame(spark, rows), RunParams(run_date=dt.date(2024, 2, 1)))
     assert summaries.rdd.getNumPartitions() == len(rows) + 1
+
+
+def test_shares_of_a_window_grow_with_its_rows(spark, monkeypatch):
+    rows = [row for n in range(100) for row in weekly_g1(user_id=n)]
+    facts = frame(spark, rows + weekly_g1(season_display_title="small", series_display_title="small"))
+    whole = normalized(completion_counts(facts, P).collect())
+    monkeypatch.setattr(engagement, "ROWS_PER_SHARE", 50)
+    viewers = viewer_summaries(facts, P)
+    shares = {r[0]: r[1] for r in viewers.groupBy("season_display_title").agg({"share": "max"}).collect()}
+    assert shares == {"G1 S1": len(rows) // 50, "small": 0}
+    largest = viewers.groupBy("season_display_title", "share").count().agg({"count": "max"}).first()[0]
+    assert largest <= 15
+    assert normalized(completion_counts(facts, P).collect()) == whole
