@@ -2,10 +2,11 @@
 
 import datetime as dt
 
-from builders import frame, weekly_g1
+from builders import fact, frame, weekly_g1
 from oracle import normalized
 
 from seasonflow.operators import engagement
+from seasonflow.operators.catalog import episode_labels
 from seasonflow.operators.engagement import viewer_summaries
 from seasonflow.operators.funnel import completion_counts
 from seasonflow.params import RunParams
@@ -39,3 +40,14 @@ def test_shares_of_a_window_grow_with_its_rows(spark, monkeypatch):
     largest = viewers.groupBy("season_display_title", "share").count().agg({"count": "max"}).first()[0]
     assert largest <= 15
     assert normalized(completion_counts(facts, P).collect()) == whole
+
+
+def test_viewers_of_a_title_are_told_apart_in_many_tasks(spark, monkeypatch):
+    """The same viewers in many rows: what a task holds is bounded by the rows dealt to it."""
+    views = frame(spark, [fact(user_id=n % 40, season_display_title="A", episode_number="1", episode_display_title="a") for n in range(80)])
+    whole = episode_labels(views, P).collect()
+    dealt = []
+    monkeypatch.setattr("seasonflow.operators.catalog.deal", lambda rows, *keys: dealt.append(keys) or scratch.deal(rows, *keys))
+    monkeypatch.setattr(scratch, "ROWS_PER_TASK", 10)
+    assert episode_labels(views, P).collect() == whole and whole[0].users_cnt == 40
+    assert "user_id" in dealt[0]
