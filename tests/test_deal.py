@@ -51,3 +51,13 @@ def test_viewers_of_a_title_are_told_apart_in_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(scratch, "ROWS_PER_TASK", 10)
     assert episode_labels(views, P).collect() == whole and whole[0].users_cnt == 40
     assert "user_id" in dealt[0]
+
+
+def test_counts_are_dealt_by_their_number(spark, monkeypatch):
+    rows = [row for tier in ("premium", "basic") for row in weekly_g1(plan_tier=tier)]
+    whole = normalized(completion_counts(frame(spark, rows), P).collect())
+    assert len(whole) == 8
+    monkeypatch.setattr(scratch, "ROWS_PER_TASK", 2)
+    counts = completion_counts(frame(spark, rows), P)
+    assert counts.rdd.getNumPartitions() == 5
+    assert normalized(counts.collect()) == whole
