@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from builders import fact, frame, weekly_g1
 from oracle import normalized
 
@@ -53,11 +54,13 @@ def test_viewers_of_a_title_are_told_apart_in_many_tasks(spark, monkeypatch):
     assert "user_id" in dealt[0]
 
 
-def test_counts_are_dealt_by_their_number(spark, monkeypatch):
+@pytest.mark.parametrize("changes", [{}, {"min_threshold_mins": 10}])
+def test_counts_are_dealt_by_their_number(spark, monkeypatch, changes):
+    p = P.replace(**changes)
     rows = [row for tier in ("premium", "basic") for row in weekly_g1(plan_tier=tier)]
-    whole = normalized(completion_counts(frame(spark, rows), P).collect())
+    whole = normalized(completion_counts(frame(spark, rows), p).collect())
     assert len(whole) == 8
     monkeypatch.setattr(scratch, "ROWS_PER_TASK", 2)
-    counts = completion_counts(frame(spark, rows), P)
+    counts = completion_counts(frame(spark, rows), p)
     assert counts.rdd.getNumPartitions() == 5
     assert normalized(counts.collect()) == whole
