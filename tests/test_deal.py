@@ -54,7 +54,7 @@ def test_viewers_of_a_title_are_told_apart_in_many_tasks(spark, monkeypatch):
     assert "user_id" in dealt[0]
 
 
-@pytest.mark.parametrize("changes", [{}, {"min_threshold_mins": 10}])
+@pytest.mark.parametrize("changes", [{}, {"min_threshold_mins": 10}, {"finish_pct_threshold": 90}])
 def test_counts_are_dealt_by_their_number(spark, monkeypatch, changes):
     p = P.replace(**changes)
     rows = [row for tier in ("premium", "basic") for row in weekly_g1(plan_tier=tier)]
